@@ -169,10 +169,15 @@ def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_incremental_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per source file of a bronze layer built by appending new files only."""
+    """Rows per source file of a bronze layer built by appending new files only.
+
+    The ingestion runs twice over the same listing; the second run finds every
+    file present and appends nothing.
+    """
     run = fresh_run(spark, root, "incremental-bronze")
-    for spec in run.specs:
-        incremental.ingest_new_files(run, spec, run.listing())
+    for _ in range(2):
+        for spec in run.specs:
+            incremental.ingest_new_files(run, spec, run.listing())
     return run.unified(SOURCE_FILE).groupBy(SOURCE, SOURCE_FILE).agg(
         F.count(F.lit(1)).alias("rows")
     )
