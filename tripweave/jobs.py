@@ -30,6 +30,7 @@ from tripweave.operators import analyses, audit, curate, profile, rules, standar
 from tripweave.plans import incremental
 from tripweave.plans.pipeline import CurationRun
 from tripweave.plans.published import fresh_run, published_run, scratch_run
+from tripweave.streaming import silver as silver_streams
 from tripweave.sources import landing
 from tripweave.sources.tables import TripInputs
 
@@ -436,3 +437,38 @@ def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
     return row.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("object"), F.col(k).alias("rows")) for k in objects
     ])).alias("o")).select("o.object", "o.rows")
+
+
+# ---- streaming -----------------------------------------------------------------
+
+
+def silver_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Silver tables built by streaming the bronze tables, batch by batch."""
+    run = scratch_run(spark, root, "silver-stream")
+    query = silver_streams.silver_stream(run, run.silver_path("_checkpoints/silver_stream"))
+    query.awaitTermination()
+    return incremental.merged_state(run)
+
+
+def streaming_monthly_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Mean amount and trips per source and month, maintained from the curated stream."""
+    run = scratch_run(spark, root, "monthly-avg-stream")
+    base = published_run(spark, root)
+    target = run.silver_path("monthly_avg_state")
+    query = silver_streams.monthly_avg_stream(
+        base, target, run.silver_path("_checkpoints/monthly_avg")
+    )
+    query.awaitTermination()
+    return silver_streams.monthly_avg_result(spark, target)
+
+
+def streaming_hourly_counts_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly pickup counts per source from the curated stream, late rows dropped."""
+    run = scratch_run(spark, root, "hourly-stream")
+    base = published_run(spark, root)
+    target = run.silver_path("hourly_counts")
+    query = silver_streams.hourly_counts_stream(
+        base, target, run.silver_path("_checkpoints/hourly")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(target)
