@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from tripweave.config import AMOUNT, PASSENGERS, PICKUP, PICKUP_MONTH, PICKUP_YEAR, SOURCE
 from tripweave.functions.columns import cents, half_up_ratio, non_finite_flag
 
-_NAN = F.lit(float("nan"))
-
 
 def _amount_aggs() -> list:
     return [
@@ -34,7 +32,7 @@ def monthly_avg_amount(curated: DataFrame, *group: str) -> DataFrame:
     """
     keys = [*group, PICKUP_YEAR, PICKUP_MONTH]
     agg = curated.groupBy(*keys).agg(*_amount_aggs())
-    mean = F.when(F.col("_nan") == 1, _NAN).otherwise(
+    mean = F.when(F.col("_nan") == 1, F.lit(float("nan"))).otherwise(
         half_up_ratio("_cents", "_n_amount", per_unit=100)
     )
     return agg.select(
@@ -48,7 +46,7 @@ def monthly_revenue(curated: DataFrame, *group: str) -> DataFrame:
     """Exact total amount (2 decimals) and trips per group and pickup month."""
     keys = [*group, PICKUP_YEAR, PICKUP_MONTH]
     agg = curated.groupBy(*keys).agg(*_amount_aggs())
-    revenue = F.when(F.col("_nan") == 1, _NAN).otherwise(
+    revenue = F.when(F.col("_nan") == 1, F.lit(float("nan"))).otherwise(
         (F.col("_cents").cast("decimal(38,0)") / F.lit(100)).cast("double")
     )
     return agg.select(*keys, revenue.alias("revenue"), F.col("_rows").alias("trips")).orderBy(*keys)
@@ -65,7 +63,7 @@ def mean_monthly_revenue(curated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_months"),
         F.max("_nan").alias("_nan"),
     )
-    value = F.when(F.col("_nan") == 1, _NAN).otherwise(
+    value = F.when(F.col("_nan") == 1, F.lit(float("nan"))).otherwise(
         half_up_ratio("_total", "_months", per_unit=100)
     )
     return total.select(value.alias("receita_media_por_mes"))
