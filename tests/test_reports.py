@@ -30,6 +30,8 @@ PAIRS = {
     "layer_reconciliation": sql.LAYER_RECONCILIATION,
     "rule_failure_rate_by_month": sql.RULE_FAILURE_RATE_BY_MONTH,
     "rule_rate_alert": sql.RULE_RATE_ALERT,
+    "rule_failure_rate_by_vendor": sql.RULE_FAILURE_RATE_BY_VENDOR,
+    "trip_duration_by_month": sql.TRIP_DURATION_BY_MONTH,
     "bronze_rule_failures_by_file": sql.BRONZE_RULE_FAILURES_BY_FILE,
     "late_rows_by_file": sql.LATE_ROWS_BY_FILE,
     "fractional_passenger_rows": sql.FRACTIONAL_PASSENGER_ROWS,

@@ -389,6 +389,22 @@ def rule_rate_alert(spark: SparkSession, root: str) -> DataFrame:
     return audit.rate_alerts(rule_failure_rate_by_month(spark, root), ALERT_FIRST, ALERT_LAST, 0.01)
 
 
+def rule_failure_rate_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Failure rate of every rule per source and technology provider (VendorID).
+
+    A provider whose meters record, say, zero passengers or reversed times
+    stands out here long before it moves the overall rates.
+    """
+    run = _run(spark, root)
+    return audit.failure_rate_by(run.staged_labels(), rules.rule_names(run.rules()),
+                                 SOURCE, "VendorID")
+
+
+def trip_duration_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Curated trips, mean and longest duration in minutes per source and pickup month."""
+    return analyses.trip_duration_by_month(_run(spark, root).curated(), SOURCE)
+
+
 def run_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).metrics()
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripweave.config import AMOUNT, PASSENGERS, PICKUP, PICKUP_MONTH, PICKUP_YEAR, SOURCE
+from tripweave.config import (
+    AMOUNT, DROPOFF, PASSENGERS, PICKUP, PICKUP_MONTH, PICKUP_YEAR, SOURCE, VENDOR,
+)
 from tripweave.functions.columns import cents, half_up_ratio, non_finite_flag
 
 
@@ -96,3 +98,25 @@ def for_source(curated: DataFrame, taxi_type: str) -> DataFrame:
 def for_month(curated: DataFrame, year: int, month: int) -> DataFrame:
     """Rows of one curated partition (the predicate prunes the scan to it)."""
     return curated.where((F.col(PICKUP_YEAR) == F.lit(year)) & (F.col(PICKUP_MONTH) == F.lit(month)))
+
+
+def trip_duration_by_month(curated: DataFrame, *group: str) -> DataFrame:
+    """Trips, mean and longest duration in minutes per group and pickup month.
+
+    Duration is counted in whole seconds, as the duration rule counts it; the
+    mean is rounded half up to 2 decimals from the exact total of seconds.
+    """
+    seconds = F.unix_seconds(F.col(DROPOFF)) - F.unix_seconds(F.col(PICKUP))
+    keys = [*group, PICKUP_YEAR, PICKUP_MONTH]
+    agg = curated.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(seconds).alias("_s"),
+        F.max(seconds).alias("_max"),
+    )
+    mean = F.expr(
+        "CAST(signum(_s) * ((abs(CAST(_s AS DECIMAL(38,0))) * 200 + 60 * trips) "
+        "div (120 * trips)) AS DOUBLE) / 100"
+    )
+    return agg.select(
+        *keys, "trips", mean.alias("mean_minutes"), (F.col("_max") / F.lit(60.0)).alias("max_minutes")
+    ).orderBy(*keys)

@@ -123,6 +123,22 @@ def failure_rate_by_month(labelled: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+def failure_rate_by(labelled: DataFrame, names: list[str], *group: str) -> DataFrame:
+    """Per group and rule: checked rows, failing rows and rate, from the labelled rows."""
+    aggs = [F.count(F.lit(1)).alias("checked")] + [
+        F.count_if(F.array_contains(FAILURES, n)).alias(f"r{i}") for i, n in enumerate(names)
+    ]
+    wide = labelled.groupBy(*group).agg(*aggs)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("reason"), F.col(f"r{i}").cast("long").alias("failed"))
+        for i, n in enumerate(names)
+    ])).alias("p")
+    return wide.select(*group, F.col("checked").cast("long").alias("checked"), pairs).select(
+        *group, "p.reason", "checked", "p.failed",
+        (F.col("p.failed") / F.col("checked")).alias("rate"),
+    )
+
+
 def rate_alerts(rates: DataFrame, first_month: str, last_month: str, rise: float = 0.01) -> DataFrame:
     """Months whose rule failure rate rose by more than ``rise`` against the calendar month before.
 

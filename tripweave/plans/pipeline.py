@@ -42,7 +42,7 @@ from tripweave.config import (
     Thresholds,
 )
 from tripweave.functions.columns import basename
-from tripweave.operators import curate, rules, standardize
+from tripweave.operators import audit, curate, rules, standardize
 from tripweave.plans import storage
 from tripweave.sources import landing
 from tripweave.sources.tables import TripInputs
@@ -79,9 +79,10 @@ def semi_join_paths(rows: DataFrame, paths: DataFrame, path_col: str) -> DataFra
 
 @dataclass
 class StageReport:
-    """Rows written per object in one run, in the order they were written."""
+    """Rows written per object in one run, and the run's most frequent failure combinations."""
 
     rows: dict[str, int] = field(default_factory=dict)
+    top_failures: list[tuple[str, int]] = field(default_factory=list)
 
 
 @dataclass
@@ -245,6 +246,9 @@ class CurationRun:
         (quarantine.write.mode("overwrite").partitionBy(PICKUP_YEAR, PICKUP_MONTH)
          .parquet(self.silver_path(QUARANTINE_TABLE)))
         report.rows["silver_quarantine"] = int(obs_q.get["rows"])
+        # The printed audit: at most 20 rows, one per reason combination.
+        top = audit.top_combinations(self.quarantine(), 20).collect()
+        report.top_failures = [(r[FAILURES], int(r["qtd"])) for r in top]
 
         self.append_metrics(labelled, run_ts)
         self.publish_view()

@@ -539,3 +539,23 @@ FROM (
     FROM dedup
 )
 """)
+
+RULE_FAILURE_RATE_BY_VENDOR = _with(f"""
+, rules(reason, n) AS (VALUES {RULE_LIST})
+SELECT l.taxi_type, l.VendorID, r.reason, count(*) AS checked,
+    count(*) FILTER (WHERE list_contains(l.dq_failures, r.reason)) AS failed,
+    (count(*) FILTER (WHERE list_contains(l.dq_failures, r.reason))) / count(*) AS rate
+FROM lab l, rules r GROUP BY 1, 2, 3
+""")
+
+TRIP_DURATION_BY_MONTH = _with("""
+, d AS (
+    SELECT *, epoch_us(dropoff_datetime) // 1000000 - epoch_us(pickup_datetime) // 1000000 AS s
+    FROM curated
+)
+SELECT taxi_type, pickup_year, pickup_month, count(*) AS trips,
+    sign(sum(s)) * ((abs(CAST(sum(s) AS HUGEINT)) * 200 + 60 * count(*)) // (120 * count(*))) / 100.0
+        AS mean_minutes,
+    max(s) / 60.0 AS max_minutes
+FROM d GROUP BY 1, 2, 3
+""")
