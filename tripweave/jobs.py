@@ -376,8 +376,10 @@ def quarantine_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     run = _run(spark, root)
     bronze = {f"bronze_{s.taxi_type}": run.bronze(s) for s in run.specs}
+    # The staged labelled rows are exactly the run's deduplicated trips; counting
+    # them avoids repeating the deduplication shuffle for a report.
     return audit.reconcile(bronze, run.curated(), run.quarantine(), run.publish_view(),
-                           run.deduplicated())
+                           run.staged_labels())
 
 
 def rule_failure_rate_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,18 @@ def bronze_table(spec: SourceSpec) -> str:
     return f"{spec.taxi_type}_taxi_trips"
 
 
+def stage_labels(labelled: DataFrame, path: str) -> DataFrame:
+    """Write labelled rows once, split by status and pickup month, and read them back.
+
+    Splitting by month as well means the curated and quarantine writes that
+    follow read one month per task and write one file per task, instead of one
+    file per month in every task.
+    """
+    (curate.with_partitions(labelled).write.mode("overwrite")
+     .partitionBy(STATUS, PICKUP_YEAR, PICKUP_MONTH).parquet(path))
+    return labelled.sparkSession.read.parquet(path).select(*BUSINESS_KEY, FAILURES, STATUS)
+
+
 def semi_join_paths(rows: DataFrame, paths: DataFrame, path_col: str) -> DataFrame:
     """Rows whose ``path_col`` is one of ``paths.path``.
 
@@ -227,9 +239,7 @@ class CurationRun:
         Also appends this run's per-rule failure counts to the metrics history.
         """
         run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-        staging = self.silver_path(LABELLED_STAGING)
-        self.labelled().write.mode("overwrite").partitionBy(STATUS).parquet(staging)
-        labelled = self.spark.read.parquet(staging)
+        labelled = stage_labels(self.labelled(), self.silver_path(LABELLED_STAGING))
         passed, failed = rules.split(labelled)
         report = StageReport()
 
