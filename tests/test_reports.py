@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from tripweave import jobs
-from tripweave import reference_sql as sql
+from tripweave import sql_statements as sql
 
 TABLES = ("yellow_trips", "green_trips", "landing_files", "source_config")
 
