@@ -21,10 +21,15 @@ from tripweave.sources.tables import TripInputs
 
 _BUILDS: dict[tuple[int, str], CurationRun] = {}
 
+# Bumped whenever the layout or meaning of the written tables changes, so a
+# build made by an older version of the job is never reused.
+BUILD_LAYOUT = "3"
+
 
 def build_key(spark: SparkSession, inputs: TripInputs) -> str:
     specs = inputs.sources(spark)
-    return hashlib.sha1(inputs.fingerprint(spark, specs).encode("utf-8")).hexdigest()[:16]
+    text = f"{BUILD_LAYOUT}|{inputs.fingerprint(spark, specs)}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
 def published_run(spark: SparkSession, root: str, warehouse: str | None = None) -> CurationRun:
