@@ -94,3 +94,8 @@ def test_metrics_append_per_run(spark, data_dir):
     assert m.select("run_ts").distinct().count() == 2
     per_run = m.groupBy("taxi_type", "reason").agg(F.countDistinct("failed").alias("k"))
     assert per_run.where("k > 1").count() == 0
+    expected = {(r["taxi_type"], r["reason"]): (r["checked"], r["failed"]) for r in audit.failure_rate_by(
+        run.staged_labels(), list(rules.DEFAULT_RULE_NAMES), "taxi_type").collect()}
+    got = {(r["taxi_type"], r["reason"]): (r["checked"], r["failed"])
+           for r in m.select("taxi_type", "reason", "checked", "failed").distinct().collect()}
+    assert got == expected

@@ -239,7 +239,20 @@ class CurationRun:
         Also appends this run's per-rule failure counts to the metrics history.
         """
         run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-        labelled = stage_labels(self.labelled(), self.silver_path(LABELLED_STAGING))
+        # Per-rule counts ride along the staging write as observed metrics,
+        # so the metrics history needs no second pass over the labelled rows.
+        names = rules.rule_names(self.rules())
+        obs_m = Observation("rule_metrics")
+        counters = []
+        for i, spec in enumerate(self.specs):
+            of_source = F.col(SOURCE) == F.lit(spec.taxi_type)
+            counters.append(F.count_if(of_source).alias(f"s{i}_checked"))
+            counters += [
+                F.count_if(of_source & F.array_contains(FAILURES, n)).alias(f"s{i}_r{j}")
+                for j, n in enumerate(names)
+            ]
+        labelled = stage_labels(self.labelled().observe(obs_m, *counters),
+                                self.silver_path(LABELLED_STAGING))
         passed, failed = rules.split(labelled)
         report = StageReport()
 
@@ -260,25 +273,20 @@ class CurationRun:
         top = audit.top_combinations(self.quarantine(), 20).collect()
         report.top_failures = [(r[FAILURES], int(r["qtd"])) for r in top]
 
-        self.append_metrics(labelled, run_ts)
+        self.append_metrics(obs_m.get, names, run_ts)
         self.publish_view()
         return report
 
-    def append_metrics(self, labelled: DataFrame, run_ts: dt.datetime) -> None:
+    def append_metrics(self, observed: dict, names: list[str], run_ts: dt.datetime) -> None:
         """Append one row per source and rule with this run's checked and failed counts."""
-        names = rules.rule_names(self.rules())
-        aggs = [F.count(F.lit(1)).alias("checked")] + [
-            F.count_if(F.array_contains(FAILURES, n)).alias(f"r{i}") for i, n in enumerate(names)
+        rows = [
+            (run_ts, spec.taxi_type, n, int(observed[f"s{i}_checked"]), int(observed[f"s{i}_r{j}"]))
+            for i, spec in enumerate(self.specs)
+            for j, n in enumerate(names)
         ]
-        wide = labelled.groupBy(SOURCE).agg(*aggs)
-        pairs = F.explode(F.array(*[
-            F.struct(F.lit(n).alias("reason"), F.col(f"r{i}").cast("long").alias("failed"))
-            for i, n in enumerate(names)
-        ])).alias("p")
-        metrics = wide.select(
-            F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp").alias("run_ts"),
-            SOURCE, F.col("checked").cast("long").alias("checked"), pairs,
-        ).select("run_ts", SOURCE, "p.reason", "checked", "p.failed")
+        metrics = self.spark.createDataFrame(
+            rows, "run_ts timestamp, taxi_type string, reason string, checked bigint, failed bigint"
+        )
         metrics.write.mode("append").parquet(self.silver_path(METRICS_TABLE))
 
     def curated(self) -> DataFrame:
