@@ -77,14 +77,17 @@ def stage_labels(labelled: DataFrame, path: str) -> DataFrame:
     return labelled.sparkSession.read.parquet(path).select(*BUSINESS_KEY, FAILURES, STATUS)
 
 
-def semi_join_paths(rows: DataFrame, paths: DataFrame, path_col: str) -> DataFrame:
+def semi_join_paths(
+    rows: DataFrame, paths: DataFrame, path_col: str, known_size: int | None = None
+) -> DataFrame:
     """Rows whose ``path_col`` is one of ``paths.path``.
 
     The path set is a file listing; it is broadcast only after its size has
-    been checked, otherwise the semi join is shuffled like any other.
+    been checked (``known_size`` when the caller has counted it already),
+    otherwise the semi join is shuffled like any other.
     """
     keys = paths.select(F.col("path").alias("_path")).distinct()
-    n = keys.count()
+    n = keys.count() if known_size is None else known_size
     side = F.broadcast(keys) if n <= BROADCAST_MAX_FILES else keys
     return rows.join(side, rows[path_col] == side["_path"], "left_semi")
 
@@ -111,6 +114,7 @@ class CurationRun:
     silver_root: str
     thresholds: Thresholds = field(default_factory=Thresholds)
     _specs: list[SourceSpec] | None = None
+    _file_counts: dict[str, int] | None = None
 
     # ---- configuration -------------------------------------------------
 
@@ -163,10 +167,25 @@ class CurationRun:
 
     # ---- raw and bronze ------------------------------------------------
 
+    def discovered_counts(self) -> dict[str, int]:
+        """Discovered files per source (one small aggregate of the listing, kept per run)."""
+        if self._file_counts is None:
+            rows = self.discovered().groupBy("taxi_type").count().collect()
+            self._file_counts = {r["taxi_type"]: int(r["count"]) for r in rows}
+        return self._file_counts
+
+    def require_files(self, spec: SourceSpec) -> None:
+        if not self.discovered_counts().get(spec.taxi_type):
+            raise landing.LandingError(
+                f"no data file ('*{landing.DATA_SUFFIX}') found in landing folder(s): "
+                f"{spec.landing_dir}"
+            )
+
     def raw(self, spec: SourceSpec) -> DataFrame:
         """Raw rows of the source's discovered files (other entries are never read)."""
         files = self.discovered().where(F.col("taxi_type") == spec.taxi_type)
-        return semi_join_paths(self.inputs.trips(self.spark, spec), files, LANDING_PATH)
+        return semi_join_paths(self.inputs.trips(self.spark, spec), files, LANDING_PATH,
+                               self.discovered_counts().get(spec.taxi_type, 0))
 
     def validate(self) -> DataFrame:
         """Required-column report for every source; raises naming all absent columns."""
@@ -198,8 +217,7 @@ class CurationRun:
 
     def write_bronze(self, spec: SourceSpec) -> int:
         """Replace the source's bronze table (data and schema); return rows written."""
-        files = self.discovered()
-        landing.require_discovered(files, [spec])
+        self.require_files(spec)
         obs = Observation(f"bronze_{spec.taxi_type}")
         frame = self.bronze_frame(spec).observe(obs, F.count(F.lit(1)).alias("rows"))
         frame.write.mode("overwrite").parquet(self.bronze_path(spec))

@@ -34,13 +34,14 @@ def build_key(spark: SparkSession, inputs: TripInputs) -> str:
 
 def published_run(spark: SparkSession, root: str, warehouse: str | None = None) -> CurationRun:
     """The finished curation run (bronze and silver) over the tables in ``root``."""
-    cache_key = (id(spark), root)
+    inputs = TripInputs(root)
+    key = build_key(spark, inputs)
+    cache_key = (id(spark), root, key)
     if cache_key in _BUILDS:
         run = _BUILDS[cache_key]
         run.publish_view()
         return run
-    inputs = TripInputs(root)
-    base = f"{warehouse or storage.shared_root(spark)}/tripweave/build-{build_key(spark, inputs)}"
+    base = f"{warehouse or storage.shared_root(spark)}/tripweave/build-{key}"
     marker = f"{base}/CURRENT"
     current = storage.read_text(spark, marker)
     if current and storage.exists(spark, f"{current.strip()}/silver"):
