@@ -99,3 +99,12 @@ def test_metrics_append_per_run(spark, data_dir):
     got = {(r["taxi_type"], r["reason"]): (r["checked"], r["failed"])
            for r in m.select("taxi_type", "reason", "checked", "failed").distinct().collect()}
     assert got == expected
+
+
+def test_watermarked_hourly_counts_never_exceed_batch_counts(spark, run, data_dir):
+    streamed = jobs.streaming_hourly_counts_watermark(spark, os.path.join(data_dir, "sf0.001"))
+    batch = run.curated().groupBy("taxi_type", F.date_trunc("hour", "pickup_datetime").alias("h")).count()
+    joined = streamed.join(batch, (streamed["taxi_type"] == batch["taxi_type"])
+                           & (streamed["hour_start"] == batch["h"]), "left")
+    assert joined.where(F.col("count").isNull() | (F.col("trips") > F.col("count"))).count() == 0
+    assert streamed.agg(F.sum("trips")).collect()[0][0] <= run.curated().count()
