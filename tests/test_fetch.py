@@ -1,0 +1,36 @@
+"""Fetching missing planned files from a publisher folder reached by file:// URLs.
+
+The publisher folder and its file content are made up for the test.
+"""
+
+import os
+import tempfile
+
+import pytest
+
+from tripweave.sources.fetch import FetchError, FetchPolicy, fetch_missing, fetch_plan, require_fetched
+
+
+def test_fetch_lands_files_atomically_and_fails_at_the_end(spark):
+    base = tempfile.mkdtemp(prefix="tripweave-fetch-")
+    publisher, landing = f"{base}/publisher", f"{base}/landing/green"
+    os.makedirs(publisher)
+    os.makedirs(landing)
+    with open(f"{publisher}/green_tripdata_2023-04.parquet", "wb") as f:
+        f.write(b"made-up bytes standing in for a parquet file")
+    gaps = spark.createDataFrame(
+        [("green", "green_tripdata_2023-04.parquet", "2023-04", "missing"),
+         ("green", "green_tripdata_2023-06.parquet", "2023-06", "missing"),
+         ("green", "green_tripdata_2023-01.parquet", "2023-01", "present")],
+        "taxi_type string, file_name string, period string, status string")
+    config = spark.createDataFrame([("green", landing)], "taxi_type string, landing_dir string")
+    policy = FetchPolicy(base_url=f"file://{publisher}", attempts=2, backoff_seconds=0.01)
+    results = {r["file_name"]: r for r in fetch_missing(fetch_plan(gaps, config, policy), policy).collect()}
+    assert set(results) == {"green_tripdata_2023-04.parquet", "green_tripdata_2023-06.parquet"}
+    ok = results["green_tripdata_2023-04.parquet"]
+    assert ok["status"] == "fetched" and ok["attempts"] == 1 and ok["bytes"] > 0
+    bad = results["green_tripdata_2023-06.parquet"]
+    assert bad["status"] == "failed" and bad["attempts"] == 2
+    assert sorted(os.listdir(landing)) == ["green_tripdata_2023-04.parquet"]
+    with pytest.raises(FetchError, match="green_tripdata_2023-06.parquet"):
+        require_fetched(fetch_missing(fetch_plan(gaps, config, policy), policy))
