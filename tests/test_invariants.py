@@ -108,3 +108,23 @@ def test_watermarked_hourly_counts_never_exceed_batch_counts(spark, run, data_di
                            & (streamed["hour_start"] == batch["h"]), "left")
     assert joined.where(F.col("count").isNull() | (F.col("trips") > F.col("count"))).count() == 0
     assert streamed.agg(F.sum("trips")).collect()[0][0] <= run.curated().count()
+
+
+def test_all_stages_stop_at_landing_and_write_no_table(spark, data_dir):
+    from tripweave.plans import storage
+    from tripweave.plans.published import fresh_run
+    from tripweave.sources.landing import LandingError
+
+    run = fresh_run(spark, os.path.join(data_dir, "sf0.001"), "all-stages-test")
+    with pytest.raises(LandingError):
+        run.run(("landing", "bronze", "silver"))
+    assert not storage.exists(spark, run.bronze_path(run.spec("yellow")))
+    assert not storage.exists(spark, run.silver_path("taxi_trips"))
+
+
+def test_unknown_stage_is_rejected(spark, data_dir):
+    from tripweave.plans.published import fresh_run
+
+    run = fresh_run(spark, os.path.join(data_dir, "sf0.001"), "bad-stage-test")
+    with pytest.raises(ValueError, match="gold"):
+        run.run(("gold",))

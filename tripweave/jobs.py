@@ -25,7 +25,6 @@ from tripweave.config import (
     SOURCE_FILE,
     Thresholds,
 )
-from tripweave.functions.columns import basename
 from tripweave.operators import analyses, audit, curate, profile, rules, standardize
 from tripweave.plans import incremental
 from tripweave.plans.pipeline import CurationRun

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.config import (
-    AMOUNT, DROPOFF, PASSENGERS, PICKUP, PICKUP_MONTH, PICKUP_YEAR, SOURCE, VENDOR,
+    AMOUNT, DROPOFF, PASSENGERS, PICKUP, PICKUP_MONTH, PICKUP_YEAR, SOURCE,
 )
 from tripweave.functions.columns import cents, half_up_ratio, non_finite_flag
 

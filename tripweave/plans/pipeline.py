@@ -31,7 +31,6 @@ from tripweave.config import (
     FAILURES,
     INGESTION_TS,
     LANDING_PATH,
-    PASS,
     PICKUP,
     PICKUP_MONTH,
     PICKUP_YEAR,
