@@ -19,7 +19,8 @@ from tripweave.plans import storage
 from tripweave.plans.pipeline import CurationRun
 from tripweave.sources.tables import TripInputs
 
-_BUILDS: dict[tuple[int, str], CurationRun] = {}
+_BUILDS: dict[tuple[int, str, str], CurationRun] = {}
+_KEYS: dict[tuple[int, str], str] = {}
 
 # Bumped whenever the layout or meaning of the written tables changes, so a
 # build made by an older version of the job is never reused.
@@ -32,10 +33,19 @@ def build_key(spark: SparkSession, inputs: TripInputs) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def published_run(spark: SparkSession, root: str, warehouse: str | None = None) -> CurationRun:
-    """The finished curation run (bronze and silver) over the tables in ``root``."""
+def published_run(
+    spark: SparkSession, root: str, warehouse: str | None = None, refresh: bool = False
+) -> CurationRun:
+    """The finished curation run (bronze and silver) over the tables in ``root``.
+
+    The inputs' fingerprint lists their files, which on a large object store
+    is not free, so it is taken once per session and input folder; pass
+    ``refresh=True`` after the inputs have changed.
+    """
     inputs = TripInputs(root)
-    key = build_key(spark, inputs)
+    if refresh or (id(spark), root) not in _KEYS:
+        _KEYS[(id(spark), root)] = build_key(spark, inputs)
+    key = _KEYS[(id(spark), root)]
     cache_key = (id(spark), root, key)
     if cache_key in _BUILDS:
         run = _BUILDS[cache_key]
