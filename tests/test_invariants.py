@@ -128,3 +128,10 @@ def test_unknown_stage_is_rejected(spark, data_dir):
     run = fresh_run(spark, os.path.join(data_dir, "sf0.001"), "bad-stage-test")
     with pytest.raises(ValueError, match="gold"):
         run.run(("gold",))
+
+
+def test_rule_queries_read_only_failed_partitions(spark, data_dir):
+    df = jobs.rule_pickup_after_range(spark, os.path.join(data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(dq_status" in scan and "FAIL" in scan

@@ -243,10 +243,19 @@ def label_custom_thresholds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rule_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Deduplicated trips failing one rule.
+
+    A trip failing a default rule carries status FAIL, so those rules read only
+    the FAIL partitions of the staged labels (a few percent of all trips). The
+    opt-in NaN rule is not part of the run's labels and is evaluated on all trips.
+    """
     run = _run(spark, root)
+    labels = run.staged_labels()
+    if name in rules.DEFAULT_RULE_NAMES:
+        failed = labels.where(F.col("dq_status") == "FAIL")
+        return failed.where(F.array_contains("dq_failures", name)).select(*BUSINESS_KEY)
     rule_set = run.rules(Thresholds(check_nan_amount=True))
-    keys = run.staged_labels().select(*BUSINESS_KEY)
-    return rules.matching(keys, rules.rule_by_name(rule_set, name))
+    return rules.matching(labels.select(*BUSINESS_KEY), rules.rule_by_name(rule_set, name))
 
 
 def rule_null_total_amount(spark: SparkSession, root: str) -> DataFrame:
