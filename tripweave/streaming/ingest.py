@@ -41,14 +41,9 @@ def landed_stream(spark: SparkSession, folder: str, raw_schema: StructType,
 
 def write_idempotent(batch: DataFrame, batch_id: int, path: str) -> None:
     """Replace the ``_batch = batch_id`` partition of ``path`` with ``batch``."""
-    spark = batch.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").partitionBy(BATCH_COL).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COL).parquet(path))
 
 
 def bronze_stream(
