@@ -141,31 +141,14 @@ def lineage_file_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:
     run = _run(spark, root)
-    files = run.discovered().join(
-        F.broadcast(spark.createDataFrame(
-            [(s.taxi_type, s.file_prefix) for s in run.specs], "taxi_type string, file_prefix string"
-        )),
-        "taxi_type",
-    ).select("taxi_type", F.col("file_name").alias(SOURCE_FILE),
-             landing.period_of_name(F.col("file_name"), F.col("file_prefix")).alias("period"))
-    rows = run.unified(SOURCE_FILE).select(
-        SOURCE, SOURCE_FILE, F.date_format(PICKUP, "yyyy-MM").alias("mes")
+    prefixes = spark.createDataFrame(
+        [(s.taxi_type, s.file_prefix) for s in run.specs], "taxi_type string, file_prefix string"
     )
-    joined = rows.join(F.broadcast(files), [SOURCE, SOURCE_FILE], "inner")
-    month_start = F.to_date(F.concat("period", F.lit("-01")))
-    prev = F.date_format(F.add_months(month_start, -1), "yyyy-MM")
-    nxt = F.date_format(F.add_months(month_start, 1), "yyyy-MM")
-    mes = F.col("mes")
-    counts = joined.groupBy(SOURCE, SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(mes == F.col("period")).cast("long").alias("in_month"),
-        F.count_if(mes == prev).cast("long").alias("prev_month"),
-        F.count_if(mes == nxt).cast("long").alias("next_month"),
-        F.count_if(mes.isNotNull() & (F.col("period").isNull() | (
-            (mes != F.col("period")) & (mes != prev) & (mes != nxt)))).cast("long").alias("other_month"),
-        F.count_if(mes.isNull()).cast("long").alias("null_pickup"),
+    files = run.discovered().join(F.broadcast(prefixes), "taxi_type").select(
+        "taxi_type", F.col("file_name").alias(SOURCE_FILE),
+        landing.period_of_name(F.col("file_name"), F.col("file_prefix")).alias("period"),
     )
-    return counts
+    return audit.late_rows_by_file(run.unified(SOURCE_FILE), files)
 
 
 def bronze_incremental_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -165,6 +165,29 @@ def failures_by_file(bronze_canonical: DataFrame, rules: list[Rule]) -> DataFram
     return out.select(SOURCE, SOURCE_FILE, "reason", F.col("checked").alias("rows"), "failed")
 
 
+def late_rows_by_file(bronze_with_file: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landed file: rows with pickup in the file's month, the month before, after, other, none.
+
+    ``files`` holds (taxi_type, _source_file, period 'yyyy-MM'), one row per
+    landed file; it is a listing, broadcast after the join keys are known small.
+    """
+    rows = bronze_with_file.select(SOURCE, SOURCE_FILE, month_text(F.col(PICKUP)).alias("mes"))
+    joined = rows.join(F.broadcast(files), [SOURCE, SOURCE_FILE], "inner")
+    month_start = F.to_date(F.concat("period", F.lit("-01")))
+    prev = F.date_format(F.add_months(month_start, -1), "yyyy-MM")
+    nxt = F.date_format(F.add_months(month_start, 1), "yyyy-MM")
+    mes, period = F.col("mes"), F.col("period")
+    other = mes.isNotNull() & (period.isNull() | ((mes != period) & (mes != prev) & (mes != nxt)))
+    return joined.groupBy(SOURCE, SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(mes == period).cast("long").alias("in_month"),
+        F.count_if(mes == prev).cast("long").alias("prev_month"),
+        F.count_if(mes == nxt).cast("long").alias("next_month"),
+        F.count_if(other).cast("long").alias("other_month"),
+        F.count_if(mes.isNull()).cast("long").alias("null_pickup"),
+    )
+
+
 def reconcile(
     bronze_counts: dict[str, DataFrame],
     curated: DataFrame,
