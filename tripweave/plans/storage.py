@@ -47,6 +47,24 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the Parquet part files directly inside ``folder``."""
+    fs, p = _fs(spark, folder)
+    return sorted(
+        str(st.getPath().toString())
+        for st in fs.listStatus(p)
+        if st.isFile() and st.getPath().getName().endswith(".parquet")
+    )
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` to ``target`` (same file system); fail if the move is refused."""
+    fs, src = _fs(spark, source)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if not fs.rename(src, dst):
+        raise StorageError(f"could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write (replace) a small text file, e.g. a marker naming a finished build."""
     fs, p = _fs(spark, path)
