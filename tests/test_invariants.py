@@ -135,3 +135,33 @@ def test_rule_queries_read_only_failed_partitions(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "PartitionFilters: [isnotnull(dq_status" in scan and "FAIL" in scan
+
+
+def test_month_rerun_empties_a_status_left_without_rows(spark, data_dir):
+    import dataclasses
+    import datetime as dt
+
+    from tripweave.config import PICKUP_MONTH, Thresholds
+    from tripweave.plans import incremental
+    from tripweave.plans.pipeline import CURATED_TABLE, QUARANTINE_TABLE
+    from tripweave.plans.published import scratch_run
+
+    run = scratch_run(spark, os.path.join(data_dir, "sf0.001"), "rerun-empty-test")
+    run.write_silver()
+
+    def months(table):
+        df = spark.read.parquet(run.silver_path(table))
+        return {r[0]: r[1] for r in df.groupBy(PICKUP_MONTH).count().collect()}
+
+    curated_before, quarantine_before = months(CURATED_TABLE), months(QUARANTINE_TABLE)
+    assert curated_before.get(3, 0) > 0
+    # A period that leaves March out fails every March trip, so the rerun has no curated row.
+    later = dataclasses.replace(run, thresholds=Thresholds(start=dt.datetime(2023, 4, 1)))
+    incremental.rerun_month(later, 2023, 3)
+    curated_after, quarantine_after = months(CURATED_TABLE), months(QUARANTINE_TABLE)
+    assert 3 not in curated_after
+    assert quarantine_after[3] == curated_before[3] + quarantine_before.get(3, 0)
+    for m in set(curated_before) - {3}:
+        assert curated_after[m] == curated_before[m]
+    for m in set(quarantine_before) - {3}:
+        assert quarantine_after[m] == quarantine_before[m]
