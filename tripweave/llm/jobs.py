@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.llm import decontaminate, line_dedup, quality, shards
+from tripweave.llm import decontaminate, line_dedup, quality, shards, warc
 from tripweave.llm.text import filled
+from tripweave.plans.storage import fresh_dir, shared_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +48,22 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files, read them back and describe each capture from what was read."""
+    path = fresh_dir(shared_root(spark), "warc")
+    warc.write_captures(warc.with_originals(_table(spark, folder, "pages")), path, "2024-01-01T00:00:00Z")
+    fields = ["type", "refers_to", "declared_digest", "declared_bytes", "payload_bytes", "payload_digest"]
+    found = warc.captures(warc.read_records(spark, path), fields)
+    revisit = F.col("response.type") == "revisit"
+    page = lambda uri: F.regexp_extract(uri, r"^<urn:capture:(-?\d+)>$", 1)
+    return found.select(
+        page("capture_id").try_cast("long").alias("page_id"),
+        F.when(revisit, F.col("response.declared_bytes")).otherwise(F.col("response.payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("response.declared_digest")).otherwise(F.col("response.payload_digest")).alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.when(revisit, page("response.refers_to").cast("long")).alias("refers_to"),
+        F.size("requests").alias("n_requests"),
+        F.size("metadata").alias("n_metadata"),
+    )
