@@ -7,10 +7,12 @@ the full texts, spans and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.llm import decontaminate, line_dedup, quality, shards, warc
+from tripweave.llm import bpe, decontaminate, line_dedup, quality, shards, warc
 from tripweave.llm.text import filled
 from tripweave.plans.storage import fresh_dir, shared_root
 
@@ -67,3 +69,18 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
         F.size("requests").alias("n_requests"),
         F.size("metadata").alias("n_metadata"),
     )
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per document its token count and digests of its ids and of the text decoded from them."""
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_columns(bpe.encoded(_table(spark, folder, "documents").select("doc_id", "text"), file))
+
+
+def token_columns(encoded: DataFrame) -> DataFrame:
+    return encoded.select(
+        "row.doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
