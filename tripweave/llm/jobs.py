@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.llm import bpe, decontaminate, line_dedup, quality, shards, warc
+from tripweave.llm import bpe, decontaminate, jaccard_join, line_dedup, quality, shards, warc
 from tripweave.llm.text import filled
 from tripweave.plans.storage import fresh_dir, shared_root
 
@@ -84,3 +84,9 @@ def token_columns(encoded: DataFrame) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its class of near duplicates and the number of other texts it is similar to."""
+    found = jaccard_join.classes(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "class_id", "n_links")
