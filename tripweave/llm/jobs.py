@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.llm import bpe, decontaminate, jaccard_join, line_dedup, quality, shards, warc
+from tripweave.llm import bpe, decontaminate, jaccard_join, language_id, line_dedup, quality, secret_scan, shards, warc
 from tripweave.llm.text import filled
 from tripweave.plans.storage import fresh_dir, shared_root
 
@@ -90,3 +90,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its class of near duplicates and the number of other texts it is similar to."""
     found = jaccard_join.classes(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "class_id", "n_links")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the number of credentials by pattern, and where all of them are."""
+    found = secret_scan.scanned(_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("spans", lambda s: s["kind"] != "format")
+    return found.select("row.doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"), count("format"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that state one."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.learned(docs.filter(~held_out))
+    found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language_id.identified(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", F.size("found.spans").alias("n_spans"))
