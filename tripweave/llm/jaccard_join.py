@@ -13,8 +13,8 @@ every pair is then compared by its full shingle sets, in blocks of bounded size,
 and each pair in one block only, so links are counted exactly and never listed.
 
 Defined results for odd input: texts of one to four words are one shingle; null and
-blank texts are similar to nothing, not even to each other; repeated rows are copies
-like any other, also with equal or null ids; an empty table gives an empty result.
+blank texts are copies of each other; repeated rows are copies like any other, also
+with equal or null ids; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, sketches, paths = [], [], []
         for start, end in zip(offsets, offsets[1:], strict=False):
             if start == end:
-                nodes.append(None), sketches.append(None), paths.append([])
+                nodes.append(0), sketches.append(None), paths.append([])
                 continue
             part = np.sort(values[start:end])
             low = minimum_hashes(part)
@@ -243,7 +243,7 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     sets = rows.select("at", shingles(words).alias("shingles"))
     nodes = staged(sets.mapInArrow(_sketched, "at long, node long, size int, sketch binary, paths array<long>"), "sketches")
 
-    members = _buckets(nodes.filter("node IS NOT NULL"))
+    members = _buckets(nodes)
     alone = members.select("node").distinct()
     sketches = nodes.join(alone, "node", "left_semi").select("node", "sketch").dropDuplicates(["node"])
     buckets = _parts(members, "path", F.ceil(F.col("members") / BUCKET)).join(sketches, "node")
@@ -263,7 +263,7 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
         rows.select("at", F.col(f"row.`{doc_id}`").alias("doc_id"))
         .join(nodes.select("at", "node"), "at")
         .join(linked, "node", "left")
-        .select("at", "doc_id", F.coalesce("root", "node", F.xxhash64("at")).alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
+        .select("at", "doc_id", F.coalesce("root", "node").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
         "placed",
     )
     heads = placed.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at")).alias("head"))

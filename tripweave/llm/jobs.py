@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.llm import bpe, decontaminate, jaccard_join, language_id, line_dedup, quality, secret_scan, shards, warc
+from tripweave.llm import bpe, decontaminate, jaccard_join, language_id, license_scan, line_dedup, quality, secret_scan, shards, warc
 from tripweave.llm.text import filled
 from tripweave.plans.storage import fresh_dir, shared_root
 
@@ -108,3 +108,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.learned(docs.filter(~held_out))
     found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language_id.identified(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", F.size("found.spans").alias("n_spans"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per licence text found in a document, with its place and score."""
+    found = license_scan.scanned(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", F.inline("licenses"))
