@@ -17,7 +17,7 @@ def components(edges: DataFrame) -> DataFrame:
     with sums and joins on single nodes; no component is ever gathered anywhere.
     """
     larger, smaller = F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    current, known = edges.filter("u <> v").select(larger, smaller).distinct(), None
+    current, known = staged(edges.filter("u <> v").select(larger, smaller).distinct(), "edges"), None
     while True:
         both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
