@@ -18,6 +18,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -114,6 +115,17 @@ def read_vocabulary(path: str) -> Vocabulary:
         return Vocabulary(json.load(file))
 
 
+@cache
+def _vocabulary(name: str) -> Vocabulary:
+    return read_vocabulary(SparkFiles.get(name))
+
+
+@cache
+def _encoder(vocabulary: str, lexicon: str | None) -> _Encoder:
+    """One encoder per worker process, so that later tasks find the words of earlier ones."""
+    return _Encoder(_vocabulary(vocabulary), Lexicon(SparkFiles.get(lexicon)) if lexicon else None)
+
+
 def _shared_file(spark: SparkSession, content: bytes, name: str) -> str:
     """Put a file where every executor gets a copy of its own; returns its name there."""
     path = f"{fresh_dir(shared_root(spark), name)}.bin"
@@ -151,7 +163,7 @@ class Tokenizer:
 
         @F.pandas_udf("binary")
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = _Encoder(read_vocabulary(SparkFiles.get(vocabulary)), Lexicon(SparkFiles.get(lexicon)) if lexicon else None)
+            encoder = _encoder(vocabulary, lexicon)
             for texts in batches:
                 yield texts.map(encoder.encode).astype(object)
 
@@ -163,7 +175,7 @@ class Tokenizer:
 
         @F.pandas_udf("string")
         def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokens = read_vocabulary(SparkFiles.get(vocabulary)).tokens
+            tokens = _vocabulary(vocabulary).tokens
             for lists in batches:
                 yield lists.map(lambda x: " ".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist()))).astype(object)
 
