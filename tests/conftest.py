@@ -7,16 +7,16 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # A folder of its own, so that no table of an earlier session is ever read.
     session = (
         SparkSession.builder.master("local[2]")
         .appName("tripweave-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", f"file://{tempfile.mkdtemp(prefix='tripweave-tests-')}")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripweave-tests-"))
     yield session
     session.stop()
 

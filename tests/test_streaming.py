@@ -4,6 +4,7 @@ All trip rows below are made up for the test.
 """
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -18,16 +19,21 @@ RAW = ("VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_dateti
        "passenger_count double, total_amount double")
 
 
-def land(spark, folder, name, month, n):
+def land(spark, folder, name, month, n, passengers="double"):
+    """One flat Parquet file, as a download leaves it."""
     t = dt.datetime(2023, month, 2, 8, 0)
     rows = [(1, t + dt.timedelta(minutes=i), t + dt.timedelta(minutes=i + 7), 1.0, 10.0 + i)
             for i in range(n)]
-    spark.createDataFrame(rows, RAW).coalesce(1).write.parquet(f"{folder}/_source_file={name}")
+    frame = spark.createDataFrame(rows, RAW).withColumn("passenger_count", F.col("passenger_count").cast(passengers))
+    work = tempfile.mkdtemp(prefix="tripweave-land-")
+    frame.coalesce(1).write.parquet(f"{work}/x")
+    (part,) = glob.glob(f"{work}/x/part-*.parquet")
+    os.makedirs(folder, exist_ok=True)
+    os.rename(part, f"{folder}/{name}")
 
 
 def run_stream(spark, folder, target, checkpoint):
-    schema = spark.createDataFrame([], RAW).schema
-    ingest.bronze_stream(spark, YELLOW, folder, schema, target, checkpoint).awaitTermination()
+    ingest.bronze_stream(spark, YELLOW, folder, target, checkpoint).awaitTermination()
     return {r["_source_file"]: r["count"] for r in
             ingest.read_bronze_stream_table(spark, target).groupBy("_source_file").count().collect()}
 
@@ -35,7 +41,7 @@ def run_stream(spark, folder, target, checkpoint):
 def test_restart_takes_new_files_once(spark):
     base = tempfile.mkdtemp(prefix="tripweave-stream-")
     folder, target, ckpt = f"{base}/landing", f"{base}/bronze", f"{base}/ckpt"
-    land(spark, folder, "yellow_tripdata_2023-01.parquet", 1, 3)
+    land(spark, folder, "yellow_tripdata_2023-01.parquet", 1, 3, "bigint")
     land(spark, folder, "yellow_tripdata_2023-02.parquet", 2, 2)
     assert run_stream(spark, folder, target, ckpt) == {
         "yellow_tripdata_2023-01.parquet": 3, "yellow_tripdata_2023-02.parquet": 2}
@@ -48,8 +54,8 @@ def test_restart_takes_new_files_once(spark):
     # restarting with nothing new changes nothing
     assert run_stream(spark, folder, target, ckpt)["yellow_tripdata_2023-03.parquet"] == 4
     # the download completes: renamed to its final name, it is read once
-    os.rename(f"{folder}/_source_file=yellow_tripdata_2023-04.parquet.tmp",
-              f"{folder}/_source_file=yellow_tripdata_2023-04.parquet")
+    os.rename(f"{folder}/yellow_tripdata_2023-04.parquet.tmp",
+              f"{folder}/yellow_tripdata_2023-04.parquet")
     got = run_stream(spark, folder, target, ckpt)
     assert got["yellow_tripdata_2023-04.parquet"] == 5 and sum(got.values()) == 14
 

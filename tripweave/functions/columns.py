@@ -48,6 +48,11 @@ def to_wallclock(c: Column, source_type: DataType) -> Column:
     return c.try_cast(TimestampNTZType())
 
 
+def month_start(period: Column) -> Column:
+    """First day of a 'yyyy-MM' text; NULL for what is no month, such as '2023-13'."""
+    return F.concat(period, F.lit("-01")).try_cast("date")
+
+
 def basename(path: Column) -> Column:
     """Text after the last '/' of a path."""
     return F.regexp_extract(path, r"([^/]*)$", 1)
@@ -63,9 +68,19 @@ def is_nan(c: Column) -> Column:
     return F.isnan(c)
 
 
+# Amounts below this are summed exactly, in cents; larger ones as doubles, which hold no cents there.
+EXACT_AMOUNT = 1e26
+
+
 def cents(amount: Column) -> Column:
-    """An amount in whole cents as an exact decimal (NULL for NULL, NaN or infinity)."""
-    return (amount.try_cast("decimal(18,2)") * F.lit(100)).cast("decimal(38,0)")
+    """An amount in whole cents as an exact decimal; NULL for NULL, NaN and amounts from ``EXACT_AMOUNT``."""
+    exact = F.when(F.abs(amount) < EXACT_AMOUNT, amount).cast("decimal(28,2)")
+    return (exact * F.lit(100)).cast("decimal(38,0)")
+
+
+def beyond_exact(amount: Column) -> Column:
+    """Aggregate: whether the group holds an amount too large to be summed in cents."""
+    return F.coalesce(F.max(F.abs(amount) >= EXACT_AMOUNT), F.lit(False))
 
 
 def non_finite_flag(amount: Column) -> Column:
@@ -85,8 +100,7 @@ def half_up_ratio(total: str, n: str, per_unit: int = 1) -> Column:
     NULL when ``n`` is 0 or NULL.
     """
     scale = 100 // per_unit
-    return F.expr(
-        f"CASE WHEN {n} > 0 THEN CAST(signum({total}) * "
-        f"((abs(CAST({total} AS DECIMAL(38,0))) * {2 * scale} + {n}) div ({2} * {n})) "
-        f"AS DOUBLE) / 100 END"
-    )
+    doubled = f"(abs(CAST({total} AS DECIMAL(38,0))) * {2 * scale} + {n})"
+    # The remainder is taken off first: a whole quotient is exact, and `div` would only hold a bigint.
+    whole = f"({doubled} - {doubled} % (2 * {n})) / (2 * {n})"
+    return F.expr(f"CASE WHEN {n} > 0 THEN CAST(signum({total}) * CAST({whole} AS DECIMAL(38,0)) AS DOUBLE) / 100 END")

@@ -27,7 +27,7 @@ from tripweave.config import (
 )
 from tripweave.operators import analyses, audit, curate, profile, rules, standardize
 from tripweave.plans import incremental
-from tripweave.plans.pipeline import CurationRun
+from tripweave.plans.pipeline import CURATED_TABLE, QUARANTINE_TABLE, CurationRun
 from tripweave.plans.published import fresh_run, published_run, scratch_run
 from tripweave.streaming import silver as silver_streams
 from tripweave.sources import landing
@@ -152,21 +152,18 @@ def late_rows_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_incremental_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per source file of a bronze layer built by appending new files only.
+    """Rows per source file of a bronze layer built in three runs.
 
-    The ingestion runs twice over the same listing; the second run finds every
-    file present and appends nothing.
+    The first run sees only the files of January to March, the second all of
+    them, and the third finds every file present and adds nothing.
     """
     run = fresh_run(spark, root, "incremental-bronze")
-    for _ in range(2):
+    listing = run.listing()
+    early = listing.where(F.regexp_extract("file_name", r"(\d{4}-\d{2})", 1) <= "2023-03")
+    for seen in (early, listing, listing):
         for spec in run.specs:
-            incremental.ingest_new_files(run, spec, run.listing())
-    return run.unified(SOURCE_FILE).groupBy(SOURCE, SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-
-
-# ---- profiles of bronze --------------------------------------------------
+            incremental.ingest_new_files(run, spec, seen)
+    return run.unified(SOURCE_FILE).groupBy(SOURCE, SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def bronze_defect_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -365,12 +362,14 @@ def quarantine_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    run = _run(spark, root)
+    return reconciled(_run(spark, root))
+
+
+def reconciled(run: CurationRun) -> DataFrame:
+    """Row counts of all layers of a run, as they are now, and whether they balance."""
     bronze = {f"bronze_{s.taxi_type}": run.bronze(s) for s in run.specs}
-    # The staged labelled rows are exactly the run's deduplicated trips; counting
-    # them avoids repeating the deduplication shuffle for a report.
-    return audit.reconcile(bronze, run.curated(), run.quarantine(), run.publish_view(),
-                           run.staged_labels())
+    curated, quarantine = run.silver_keys(CURATED_TABLE), run.silver_keys(QUARANTINE_TABLE)
+    return audit.reconcile(bronze, curated, quarantine, curated.where(F.col(SOURCE) == "yellow"), run.deduplicated())
 
 
 def rule_failure_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -419,15 +418,13 @@ def reprocess_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Silver built by merging the bronze rows file by file, in the order files are read."""
+    """Silver built in two merges: the files landed first, then all later ones at once."""
     run = scratch_run(spark, root, "merge")
-    files = run.discovered().select("taxi_type", "file_name", "file_rank").orderBy(
-        "file_rank", "taxi_type"
-    ).collect()  # one row per landed file: a bounded listing
-    for f in files:
-        spec = run.spec(f["taxi_type"])
-        batch = run.bronze_canonical(spec, SOURCE_FILE).where(F.col(SOURCE_FILE) == f["file_name"])
-        incremental.merge_into_silver(run, batch.select(*BUSINESS_KEY))
+    files = run.discovered().select(SOURCE, F.col("file_name").alias(SOURCE_FILE), "file_rank")
+    rows = run.unified(SOURCE_FILE)
+    for batch in ("file_rank <= 2", "file_rank > 2"):
+        new = rows.join(files.where(batch), [SOURCE, SOURCE_FILE], "left_semi")
+        incremental.merge_into_silver(run, new.select(*BUSINESS_KEY))
     return incremental.merged_state(run)
 
 
@@ -480,4 +477,4 @@ def streaming_hourly_counts_watermark(spark: SparkSession, root: str) -> DataFra
         base, target, run.silver_path("_checkpoints/hourly")
     )
     query.awaitTermination()
-    return spark.read.parquet(target)
+    return silver_streams.hourly_counts(spark, target)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripweave.config import (
     AMOUNT, DROPOFF, PASSENGERS, PICKUP, PICKUP_MONTH, PICKUP_YEAR, SOURCE,
 )
-from tripweave.functions.columns import cents, half_up_ratio, non_finite_flag
+from tripweave.functions.columns import beyond_exact, cents, half_up_ratio, non_finite_flag
 
 
 def _amount_aggs() -> list:
@@ -23,6 +23,8 @@ def _amount_aggs() -> list:
         F.sum(cents(F.col(AMOUNT))).alias("_cents"),
         F.count(F.col(AMOUNT)).alias("_n_amount"),
         non_finite_flag(F.col(AMOUNT)).alias("_nan"),
+        beyond_exact(F.col(AMOUNT)).alias("_large"),
+        F.sum(F.col(AMOUNT)).alias("_sum"),
         F.count(F.lit(1)).alias("_rows"),
     ]
 
@@ -34,8 +36,10 @@ def monthly_avg_amount(curated: DataFrame, *group: str) -> DataFrame:
     """
     keys = [*group, PICKUP_YEAR, PICKUP_MONTH]
     agg = curated.groupBy(*keys).agg(*_amount_aggs())
-    mean = F.when(F.col("_nan") == 1, F.lit(float("nan"))).otherwise(
-        half_up_ratio("_cents", "_n_amount", per_unit=100)
+    mean = (
+        F.when(F.col("_nan") == 1, F.lit(float("nan")))
+        .when(F.col("_large"), F.col("_sum") / F.col("_n_amount"))
+        .otherwise(half_up_ratio("_cents", "_n_amount", per_unit=100))
     )
     return agg.select(
         *keys,
@@ -48,8 +52,10 @@ def monthly_revenue(curated: DataFrame, *group: str) -> DataFrame:
     """Exact total amount (2 decimals) and trips per group and pickup month."""
     keys = [*group, PICKUP_YEAR, PICKUP_MONTH]
     agg = curated.groupBy(*keys).agg(*_amount_aggs())
-    revenue = F.when(F.col("_nan") == 1, F.lit(float("nan"))).otherwise(
-        (F.col("_cents").cast("decimal(38,0)") / F.lit(100)).cast("double")
+    revenue = (
+        F.when(F.col("_nan") == 1, F.lit(float("nan")))
+        .when(F.col("_large"), F.col("_sum"))
+        .otherwise((F.col("_cents").cast("decimal(38,0)") / F.lit(100)).cast("double"))
     )
     return agg.select(*keys, revenue.alias("revenue"), F.col("_rows").alias("trips")).orderBy(*keys)
 
@@ -64,9 +70,13 @@ def mean_monthly_revenue(curated: DataFrame) -> DataFrame:
         F.sum("_cents").alias("_total"),
         F.count(F.lit(1)).alias("_months"),
         F.max("_nan").alias("_nan"),
+        F.max("_large").alias("_large"),
+        F.sum("_sum").alias("_sum"),
     )
-    value = F.when(F.col("_nan") == 1, F.lit(float("nan"))).otherwise(
-        half_up_ratio("_total", "_months", per_unit=100)
+    value = (
+        F.when(F.col("_nan") == 1, F.lit(float("nan")))
+        .when(F.col("_large"), F.col("_sum") / F.col("_months"))
+        .otherwise(half_up_ratio("_total", "_months", per_unit=100))
     )
     return total.select(value.alias("receita_media_por_mes"))
 

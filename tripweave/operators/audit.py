@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripweave.config import BUSINESS_KEY, FAILURES, PASS, PICKUP, SOURCE, SOURCE_FILE, STATUS
-from tripweave.functions.columns import month_text
+from tripweave.config import (
+    BUSINESS_KEY, FAILURES, PASS, PICKUP, PICKUP_MONTH, PICKUP_YEAR, SOURCE, SOURCE_FILE, STATUS,
+)
+from tripweave.functions.columns import month_start, month_text
 from tripweave.operators.rules import Rule, failure_counts
 
 
@@ -169,22 +171,26 @@ def late_rows_by_file(bronze_with_file: DataFrame, files: DataFrame) -> DataFram
     """Per landed file: rows with pickup in the file's month, the month before, after, other, none.
 
     ``files`` holds (taxi_type, _source_file, period 'yyyy-MM'), one row per
-    landed file; it is a listing, broadcast after the join keys are known small.
+    landed file; files without rows count zero. Trips are counted per file and
+    pickup month before they meet the listing.
     """
-    rows = bronze_with_file.select(SOURCE, SOURCE_FILE, month_text(F.col(PICKUP)).alias("mes"))
-    joined = rows.join(F.broadcast(files), [SOURCE, SOURCE_FILE], "inner")
-    month_start = F.to_date(F.concat("period", F.lit("-01")))
-    prev = F.date_format(F.add_months(month_start, -1), "yyyy-MM")
-    nxt = F.date_format(F.add_months(month_start, 1), "yyyy-MM")
-    mes, period = F.col("mes"), F.col("period")
-    other = mes.isNotNull() & (period.isNull() | ((mes != period) & (mes != prev) & (mes != nxt)))
-    return joined.groupBy(SOURCE, SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(mes == period).cast("long").alias("in_month"),
-        F.count_if(mes == prev).cast("long").alias("prev_month"),
-        F.count_if(mes == nxt).cast("long").alias("next_month"),
-        F.count_if(other).cast("long").alias("other_month"),
-        F.count_if(mes.isNull()).cast("long").alias("null_pickup"),
+    months = bronze_with_file.groupBy(SOURCE, SOURCE_FILE, month_text(F.col(PICKUP)).alias("mes")).agg(
+        F.count(F.lit(1)).alias("trips"))
+    joined = files.join(months, [SOURCE, SOURCE_FILE], "left")
+    start = month_start(F.col("period"))
+    mes = F.col("mes")
+    kind = (
+        F.when(mes.isNull(), "null_pickup")
+        .when(mes == F.col("period"), "in_month")
+        .when(mes == F.date_format(F.add_months(start, -1), "yyyy-MM"), "prev_month")
+        .when(mes == F.date_format(F.add_months(start, 1), "yyyy-MM"), "next_month")
+        .otherwise("other_month")
+    )
+    trips = F.coalesce("trips", F.lit(0))
+    return joined.withColumn("kind", kind).groupBy(SOURCE, SOURCE_FILE).agg(
+        F.sum(trips).alias("rows"),
+        *[F.sum(F.when(F.col("kind") == k, trips).otherwise(0)).alias(k)
+          for k in ("in_month", "prev_month", "next_month", "other_month", "null_pickup")],
     )
 
 
@@ -199,11 +205,12 @@ def reconcile(
 
     ``balanced`` holds when bronze = curated + quarantine + removed duplicates
     and no business key is in both silver tables. Each count is a one-row
-    aggregate; the overlap test is a null-safe semi join of the two tables' keys.
+    aggregate; the overlap test looks the few quarantined keys up in their own
+    pickup months of the curated table. Both tables come with the month columns.
     """
-    overlap = curated.select(*BUSINESS_KEY).join(
-        quarantine.select(*BUSINESS_KEY),
-        on=[curated[c].eqNullSafe(quarantine[c]) for c in BUSINESS_KEY],
+    overlap = quarantine.join(
+        curated,
+        on=[quarantine[c].eqNullSafe(curated[c]) for c in (*BUSINESS_KEY, PICKUP_YEAR, PICKUP_MONTH)],
         how="left_semi",
     )
     row = counts_row({

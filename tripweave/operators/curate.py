@@ -102,13 +102,19 @@ def dedup_summary(unified: DataFrame) -> DataFrame:
 def cross_file_duplicates(unified_with_file: DataFrame) -> DataFrame:
     """Pairs of files of one source sharing at least one business key.
 
-    Each key is first reduced to the sorted set of files holding it; keys are
+    Keys that lie in one file only are left out first, by the smallest and
+    largest file name of each. The rest are reduced to the sorted set of files
+    holding them; keys are
     then counted per distinct file set, and only those (few) file sets are
     expanded into file pairs. No per-key pair is ever materialised, so a key
     repeated in many files, or a hot file, costs no more than its set.
     """
+    ends = unified_with_file.groupBy(*BUSINESS_KEY).agg(F.min(SOURCE_FILE).alias("lo"), F.max(SOURCE_FILE).alias("hi"))
+    shared = ends.where("lo < hi").select(*[F.col(c).alias(f"_s_{c}") for c in BUSINESS_KEY])
+    held = unified_with_file.join(
+        shared, [unified_with_file[c].eqNullSafe(shared[f"_s_{c}"]) for c in BUSINESS_KEY], "left_semi")
     per_key = (
-        unified_with_file.groupBy(*BUSINESS_KEY)
+        held.groupBy(*BUSINESS_KEY)
         .agg(F.array_sort(F.collect_set(SOURCE_FILE)).alias("files"))
         .where(F.size("files") > 1)
     )

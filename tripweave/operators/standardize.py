@@ -190,7 +190,7 @@ def fractional_passengers(df: DataFrame, spec: SourceSpec, path_col: str) -> Dat
     elif not isinstance(f.dataType, (DoubleType, FloatType)):
         raw = raw.try_cast(DoubleType())
     finite = ~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf")))
-    fractional = finite & (raw != F.floor(raw))
+    fractional = finite & (raw % F.lit(1.0) != 0)
     return (
         df.where(fractional)
         .groupBy(basename(F.col(path_col)).alias("file_name"))

@@ -46,10 +46,6 @@ from tripweave.plans import storage
 from tripweave.sources import landing
 from tripweave.sources.tables import TripInputs
 
-# Above this many discovered files the path filter is a shuffled semi join
-# instead of a broadcast one; a listing of this size is a few MB per executor.
-BROADCAST_MAX_FILES = 200_000
-
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
@@ -67,28 +63,18 @@ def bronze_table(spec: SourceSpec) -> str:
 def stage_labels(labelled: DataFrame, path: str) -> DataFrame:
     """Write labelled rows once, split by status and pickup month, and read them back.
 
-    Splitting by month as well means the curated and quarantine writes that
-    follow read one month per task and write one file per task, instead of one
-    file per month in every task.
+    Rows are first brought together by status and month, large months split over
+    several tasks, so a month gets few large files instead of one from every task.
     """
-    (curate.with_partitions(labelled).write.mode("overwrite")
+    (curate.with_partitions(labelled).hint("rebalance", STATUS, PICKUP_YEAR, PICKUP_MONTH).write.mode("overwrite")
      .partitionBy(STATUS, PICKUP_YEAR, PICKUP_MONTH).parquet(path))
     return labelled.sparkSession.read.parquet(path).select(*BUSINESS_KEY, FAILURES, STATUS)
 
 
-def semi_join_paths(
-    rows: DataFrame, paths: DataFrame, path_col: str, known_size: int | None = None
-) -> DataFrame:
-    """Rows whose ``path_col`` is one of ``paths.path``.
-
-    The path set is a file listing; it is broadcast only after its size has
-    been checked (``known_size`` when the caller has counted it already),
-    otherwise the semi join is shuffled like any other.
-    """
-    keys = paths.select(F.col("path").alias("_path")).distinct()
-    n = keys.count() if known_size is None else known_size
-    side = F.broadcast(keys) if n <= BROADCAST_MAX_FILES else keys
-    return rows.join(side, rows[path_col] == side["_path"], "left_semi")
+def semi_join_paths(rows: DataFrame, paths: DataFrame, path_col: str) -> DataFrame:
+    """Rows whose ``path_col`` is one of ``paths.path``; Spark picks the join from the listing's size."""
+    keys = paths.select(F.col("path").alias("_path"))
+    return rows.join(keys, rows[path_col] == keys["_path"], "left_semi")
 
 
 @dataclass
@@ -183,8 +169,7 @@ class CurationRun:
     def raw(self, spec: SourceSpec) -> DataFrame:
         """Raw rows of the source's discovered files (other entries are never read)."""
         files = self.discovered().where(F.col("taxi_type") == spec.taxi_type)
-        return semi_join_paths(self.inputs.trips(self.spark, spec), files, LANDING_PATH,
-                               self.discovered_counts().get(spec.taxi_type, 0))
+        return semi_join_paths(self.inputs.trips(self.spark, spec), files, LANDING_PATH)
 
     def validate(self) -> DataFrame:
         """Required-column report for every source; raises naming all absent columns."""
@@ -217,13 +202,25 @@ class CurationRun:
     def write_bronze(self, spec: SourceSpec) -> int:
         """Replace the source's bronze table (data and schema); return rows written."""
         self.require_files(spec)
+        names = self.discovered().where(F.col("taxi_type") == spec.taxi_type).select("file_name")
+        return self.replace_bronze(spec, self.bronze_frame(spec), names)
+
+    def replace_bronze(self, spec: SourceSpec, frame: DataFrame, names: DataFrame) -> int:
+        """Write ``frame`` as the source's bronze table, a folder per landed file, and record the files."""
         obs = Observation(f"bronze_{spec.taxi_type}")
-        frame = self.bronze_frame(spec).observe(obs, F.count(F.lit(1)).alias("rows"))
-        frame.write.mode("overwrite").parquet(self.bronze_path(spec))
+        (frame.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .partitionBy(SOURCE_FILE).parquet(self.bronze_path(spec)))
+        names.select("file_name").write.mode("overwrite").parquet(self.ingested_path(spec))
         return int(obs.get["rows"])
 
+    def ingested_path(self, spec: SourceSpec) -> str:
+        """Where the names of the files that are complete in bronze are kept."""
+        return f"{self.bronze_root}/{BRONZE}/_ingested_{spec.taxi_type}"
+
     def bronze(self, spec: SourceSpec) -> DataFrame:
-        return self.spark.read.parquet(self.bronze_path(spec))
+        rows = self.spark.read.parquet(self.bronze_path(spec))
+        return rows.select(*[c for c in rows.columns if c not in (SOURCE_FILE, INGESTION_TS)],
+                           F.col(SOURCE_FILE).cast("string").alias(SOURCE_FILE), INGESTION_TS)
 
     def rejects_path(self, spec: SourceSpec) -> str:
         return f"{self.bronze_root}/{BRONZE}/{spec.taxi_type}_cast_rejects"
@@ -255,7 +252,7 @@ class CurationRun:
 
         Also appends this run's per-rule failure counts to the metrics history.
         """
-        run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
+        run_ts = run_ts or dt.datetime.now()
         # Per-rule counts ride along the staging write as observed metrics,
         # so the metrics history needs no second pass over the labelled rows.
         names = rules.rule_names(self.rules())
@@ -291,7 +288,6 @@ class CurationRun:
         report.top_failures = [(r[FAILURES], int(r["qtd"])) for r in top]
 
         self.append_metrics(obs_m.get, names, run_ts)
-        self.publish_view()
         return report
 
     def append_metrics(self, observed: dict, names: list[str], run_ts: dt.datetime) -> None:
@@ -306,6 +302,13 @@ class CurationRun:
         )
         metrics.write.mode("append").parquet(self.silver_path(METRICS_TABLE))
 
+    def silver_keys(self, table: str) -> DataFrame:
+        """Keys and pickup month of a silver table; none if it was never written."""
+        path = self.silver_path(table)
+        if storage.exists(self.spark, path):
+            return self.spark.read.parquet(path).select(*BUSINESS_KEY, PICKUP_YEAR, PICKUP_MONTH)
+        return curate.with_partitions(self.unified().where(F.lit(False)))
+
     def curated(self) -> DataFrame:
         return self.spark.read.parquet(self.silver_path(CURATED_TABLE))
 
@@ -370,6 +373,7 @@ class CurationRun:
                 self.write_rejects(spec)
         if "silver" in stages:
             report.rows.update(self.write_silver().rows)
+            self.publish_view()
             report.rows["yellow_trips_view"] = self.spark.table(YELLOW_VIEW).count()
         return report
 

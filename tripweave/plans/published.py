@@ -12,40 +12,53 @@ simply redone.
 from __future__ import annotations
 
 import hashlib
+from functools import cache
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
+from tripweave.config import Thresholds
 from tripweave.plans import storage
 from tripweave.plans.pipeline import CurationRun
 from tripweave.sources.tables import TripInputs
 
 _BUILDS: dict[tuple[int, str, str], CurationRun] = {}
-_KEYS: dict[tuple[int, str], str] = {}
 
-# Bumped whenever the layout or meaning of the written tables changes, so a
-# build made by an older version of the job is never reused.
-BUILD_LAYOUT = "3"
+# The packages whose code decides what the tables hold.
+BUILD_CODE = ("config.py", "functions", "operators", "plans", "sources")
+
+
+def _sources(entry: Traversable) -> list[bytes]:
+    if entry.is_file():
+        return [entry.read_bytes()] if entry.name.endswith(".py") else []
+    return [text for part in sorted(entry.iterdir(), key=lambda e: e.name) for text in _sources(part)]
+
+
+@cache
+def code_version() -> str:
+    """A digest of the code that builds the tables, so that no build outlives a change to it."""
+    digest = hashlib.sha1()
+    for name in BUILD_CODE:
+        for text in _sources(files("tripweave") / name):
+            digest.update(text)
+    return digest.hexdigest()
 
 
 def build_key(spark: SparkSession, inputs: TripInputs) -> str:
     specs = inputs.sources(spark)
-    text = f"{BUILD_LAYOUT}|{inputs.fingerprint(spark, specs)}"
+    text = f"{code_version()}|{Thresholds()}|{specs}|{inputs.fingerprint(spark, specs)}"
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def published_run(
-    spark: SparkSession, root: str, warehouse: str | None = None, refresh: bool = False
-) -> CurationRun:
+def published_run(spark: SparkSession, root: str, warehouse: str | None = None) -> CurationRun:
     """The finished curation run (bronze and silver) over the tables in ``root``.
 
-    The inputs' fingerprint lists their files, which on a large object store
-    is not free, so it is taken once per session and input folder; pass
-    ``refresh=True`` after the inputs have changed.
+    The inputs are looked at on every call, so a changed table, rule or version
+    of the code is answered from a new build.
     """
     inputs = TripInputs(root)
-    if refresh or (id(spark), root) not in _KEYS:
-        _KEYS[(id(spark), root)] = build_key(spark, inputs)
-    key = _KEYS[(id(spark), root)]
+    key = build_key(spark, inputs)
     cache_key = (id(spark), root, key)
     if cache_key in _BUILDS:
         run = _BUILDS[cache_key]

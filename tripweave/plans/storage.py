@@ -57,6 +57,12 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     )
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target`` (same file system); fail if the move is refused."""
     fs, src = _fs(spark, source)

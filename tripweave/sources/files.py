@@ -33,6 +33,14 @@ def schema_groups(discovered: DataFrame) -> dict[str, list[str]]:
     return {k: sorted(v) for k, v in groups.items()}
 
 
+def footer_groups(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Physical schema -> the files that carry it, read from the files' own footers."""
+    groups: dict[str, list[str]] = {}
+    for path in sorted(paths):
+        groups.setdefault(spark.read.parquet(path).schema.simpleString(), []).append(path)
+    return groups
+
+
 def read_drifted(spark: SparkSession, spec: SourceSpec, groups: dict[str, list[str]]) -> DataFrame:
     """Target-schema rows of all files, with ``_source_file``; one scan per schema group."""
     frames = []

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripweave.config import SourceSpec
+from tripweave.functions.columns import month_start
 
 DATA_SUFFIX = ".parquet"
 
@@ -194,9 +195,9 @@ def landing_lag(
         "taxi_type",
     )
     period = period_of_name(F.col("file_name"), F.col("file_prefix"))
-    month_end = F.add_months(F.to_date(F.concat(period, F.lit("-01"))), 1)
-    seconds = F.timestamp_diff(
-        "SECOND", F.col("month_end").cast("timestamp_ntz"), F.col("modified_at")
+    month_end = F.add_months(month_start(period), 1)
+    micros = F.timestamp_diff(
+        "MICROSECOND", F.col("month_end").cast("timestamp_ntz"), F.col("modified_at")
     )
     return (
         files.withColumn("period", period)
@@ -207,7 +208,7 @@ def landing_lag(
             "file_name",
             "period",
             "modified_at",
-            F.floor(seconds / F.lit(86400)).cast("int").alias("lag_days"),
+            F.floor(micros / F.lit(86_400_000_000)).cast("int").alias("lag_days"),
         )
         .orderBy("taxi_type", "period")
     )

@@ -1,42 +1,38 @@
 """Incremental ingestion of landed files into bronze with Structured Streaming.
 
-The landing folder of a source is read as a stream of Parquet files with the
-raw schema declared up front; each file is taken exactly once, tracked by the
-stream's checkpoint, so a stopped job resumes where it stopped and picks up
-files that land later. Files are laid out one folder per landed file
-(``<folder>/_source_file=<name>/part-*.parquet``), so the landed file name is a
-partition column: entries whose name does not end in '.parquet' (half-written
-downloads) are skipped, and are read once they are renamed.
-
-Every micro-batch is cast to the target schema and written with dynamic
-partition overwrite into its own ``_batch`` partition, so a batch that is
-retried after a failure replaces its earlier attempt instead of adding rows
-twice.
+The stream carries the names of the files in a source's landing folder; its
+checkpoint records each name once, so a stopped job resumes where it stopped and
+picks up files that land later. Only names ending in '.parquet' count, so a
+half-written download is taken once it is renamed. Every batch of names is then
+read with one scan per physical schema and cast to the target schema, whatever
+types the files carry.
+
+A batch is written with dynamic partition overwrite into its own ``_batch``
+partition, so a batch that is retried after a failure replaces its earlier
+attempt instead of adding rows twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripweave.config import INGESTION_TS, SOURCE_FILE, SourceSpec
-from tripweave.operators import curate, standardize
+from tripweave.operators import curate
+from tripweave.sources.files import footer_groups, read_drifted
 
 DATA_SUFFIX = ".parquet"
 BATCH_COL = "_batch"
 
 
-def landed_stream(spark: SparkSession, folder: str, raw_schema: StructType,
-                  files_per_batch: int = 1) -> DataFrame:
-    """Stream of raw rows of a landing folder, with ``_source_file`` from the folder layout."""
-    schema = StructType(list(raw_schema.fields)).add(SOURCE_FILE, "string")
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-        .where(F.col(SOURCE_FILE).endswith(DATA_SUFFIX))
-    )
+def landed_names(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the paths of a landing folder's data files; their content is not read."""
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary"
+    ).option("pathGlobFilter", f"*{DATA_SUFFIX}")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder).select("path")
 
 
 def write_idempotent(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -50,10 +46,9 @@ def bronze_stream(
     spark: SparkSession,
     spec: SourceSpec,
     folder: str,
-    raw_schema: StructType,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
     """Start (and return) the stream ingesting ``folder`` into the bronze table at ``target``.
 
@@ -61,17 +56,15 @@ def bronze_stream(
     tagged with the source; ``_ingestion_ts`` is the time of the batch that
     took the file. Runs until every present file is processed.
     """
-    raw = landed_stream(spark, folder, raw_schema, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        std = standardize.standardize(batch, spec, SOURCE_FILE)
-        rows = curate.canonical(std, spec, SOURCE_FILE).withColumn(
-            INGESTION_TS, F.current_timestamp()
-        )
-        write_idempotent(rows, batch_id, target)
+        paths = [r["path"] for r in batch.collect()]  # names of the batch's files, as its scans need them
+        if paths:
+            rows = curate.canonical(read_drifted(spark, spec, footer_groups(spark, paths)), spec, SOURCE_FILE)
+            write_idempotent(rows.withColumn(INGESTION_TS, F.current_timestamp()), batch_id, target)
 
     return (
-        raw.writeStream.foreachBatch(write)
+        landed_names(spark, folder, files_per_batch).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
