@@ -253,7 +253,9 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     chosen = staged(chosen, "chosen")
     sizes = chosen.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"))
     blocks = F.ceil(F.greatest(2 * F.col("n") / BUCKET, 2 * F.col("total") / BUCKET_SHINGLES))
-    full = rows.select("at", words.alias("text")).join(chosen.join(sizes, "root"), "at").withColumn("shingles", shingles(F.col("text")))
+    # The chosen texts grow with the corpus, so they are never broadcast: small and large corpora get the same join.
+    wanted = chosen.join(sizes, "root").hint("merge")
+    full = rows.select("at", words.alias("text")).join(wanted, "at").withColumn("shingles", shingles(F.col("text")))
     parts = _parts(full.select("root", "node", "shingles", "n", "total"), "root", blocks).drop("n", "total")
     links = staged(_compared(parts, _links, "u long, v long, links long"), "links")
 
