@@ -20,7 +20,8 @@ def components(edges: DataFrame) -> DataFrame:
     current, known = staged(edges.filter("u <> v").select(larger, smaller).distinct(), "edges"), None
     while True:
         both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        # Written first, so that the join's sides are plain shuffles: Spark then splits a node with very many neighbours.
+        least = staged(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "least")
         handed = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = handed.groupBy("u").agg(F.min("v").alias("m"))
         moved = handed.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
