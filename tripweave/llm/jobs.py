@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.llm import bpe, decontaminate, jaccard_join, language_id, license_scan, line_dedup, quality, secret_scan, shards, warc
+from tripweave.llm.staging import staged
 from tripweave.llm.text import filled
 from tripweave.plans.storage import fresh_dir, shared_root
 
@@ -57,7 +58,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(shared_root(spark), "warc")
     warc.write_captures(warc.with_originals(_table(spark, folder, "pages")), path, "2024-01-01T00:00:00Z")
     fields = ["type", "refers_to", "declared_digest", "declared_bytes", "payload_bytes", "payload_digest"]
-    found = warc.captures(warc.read_records(spark, path), fields)
+    # The archives are parsed once; the joins below read what is needed of each record.
+    records = staged(warc.read_records(spark, path).select("id", "concurrent", *fields), "records")
+    found = warc.captures(records, fields)
     revisit = F.col("response.type") == "revisit"
     page = lambda uri: F.regexp_extract(uri, r"^<urn:capture:(-?\d+)>$", 1)
     return found.select(
