@@ -178,16 +178,19 @@ def test_tokens_equal_the_library():
     letters = list("abc  \n\t'sSΣσİıéÉßﬁK12٣½²中文한국é  \x85\x1c!?..--<|>😀𝒜ǅ")
     r = random.Random(1)
     texts = ["".join(r.choices(letters, k=r.randint(0, 14))) for _ in range(3000)] + ["a" * 3000, "x<|endoftext|>Y <|startoftext|>"]
-    for text in texts:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    texts += [" ".join("".join(r.choices("aeinrstßé'", k=r.randint(1, 12))) for _ in range(20_000))]  # many new words at once
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    assert [encoder.encode([text])[0] for text in texts] == encoder.encode(texts)
 
 
 def test_lexicon_returns_its_words_only(tmp_path):
     words = {w.encode(): [i, i + 1][: 1 + i % 2] for i, w in enumerate({*WORDS, "a", "ab", "abc", "é"})}
     (tmp_path / "words").write_bytes(compiled(words))
     lexicon = Lexicon(str(tmp_path / "words"))
-    assert all(lexicon.get(w).tolist() == ids for w, ids in words.items())
-    assert all(lexicon.get(w) is None for w in (b"", b"abcd", b"zz", b"\xc3"))
+    number = lambda w: int(lexicon.numbers(np.frombuffer(w, np.uint8).reshape(1, -1))[0])
+    assert all(lexicon.output(number(w)).tolist() == ids for w, ids in words.items())
+    assert all(number(w) == -1 for w in (b"", b"abcd", b"zz", b"\xc3"))
 
 
 def test_shards_are_uniform_and_exact(spark, monkeypatch):

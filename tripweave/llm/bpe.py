@@ -4,7 +4,8 @@ The file describes a byte-pair vocabulary with word ends: texts are composed
 (NFC), lowered and cut to runs of letters, single digits and runs of symbols.
 The corpus's most frequent words are encoded once and compiled to a memory-mapped
 lexicon (see :mod:`tripweave.llm.lexicon`); every other word goes through the
-vocabulary's merges, so results never depend on what the lexicon holds.
+vocabulary's merges, so results never depend on what the lexicon holds. New words
+are looked up and merged together, those of equal length as one matrix.
 
 Defined results for odd input: null and blank texts have no ids and decode to an
 empty text; special tokens written out in a text get their own ids; equal rows get
@@ -16,6 +17,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
@@ -35,6 +37,14 @@ from tripweave.plans.storage import fresh_dir, shared_root
 LEXICON_WORDS = 50_000
 #: Encoded words that a worker keeps at hand; it starts afresh beyond that.
 CACHED_WORDS = 300_000
+#: Characters of text whose new words are merged together.
+GROUP_CHARS = 4_000_000
+#: Fewer words than this of one length, and words of more bytes than this, are merged one by one.
+MATRIX_WORDS, MATRIX_BYTES = 32, 64
+#: Lower-case letters that plain texts consist of, besides ASCII.
+_PLAIN_LETTERS = "a-zß-öø-ÿ"
+_NOT_PLAIN = re.compile(f"[^\\x00-\\x7f{_PLAIN_LETTERS}]")
+_NEVER = np.int32(2**31 - 1)
 _END = "</w>"
 
 
@@ -56,8 +66,51 @@ class Vocabulary:
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         split = description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
+        # The same rule for plain texts, with classes spelled out: much faster.
+        self.plain_words = re.compile(split.replace(r"\p{L}", _PLAIN_LETTERS).replace(r"\p{N}", "0-9").replace(r"\s", r"\t-\r "))
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.letters = byte_letters()
+        self.byte_ids = np.array([[self.ids[c], self.ids[c + _END]] for c in self.letters], np.int64)
+        pairs = np.array([[self.ids[a] << 32 | self.ids[b], rank, self.ids[a + b]] for (a, b), rank in self.ranks.items()], np.int64)
+        self.pairs, self.pair_ranks, self.pair_ids = pairs[np.argsort(pairs[:, 0])].T.copy()
+
+    def _found(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair of ids (``_NEVER`` if they don't merge) and the id they merge to."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], _NEVER), self.pair_ids[at]
+
+    def merged_together(self, words: np.ndarray) -> list[bytes]:
+        """As :meth:`merged` for words of equal length, one row of bytes each; ids as four bytes each.
+
+        Each turn merges the first pair of lowest rank in every word, so all rows
+        lose one column; words without such a pair are finished and leave.
+        """
+        out: list[bytes] = [b""] * len(words)
+        row = np.arange(len(words))
+        ids = self.byte_ids[words, 0]
+        ids[:, -1] = self.byte_ids[words[:, -1], 1]
+        ranks, joined = self._found(ids[:, :-1], ids[:, 1:])
+        while len(row):
+            width = ids.shape[1]
+            going = ranks.min(axis=1) < _NEVER if width > 1 else np.zeros(len(row), bool)
+            for i, found in zip(row[~going].tolist(), ids[~going].astype("<u4").view(f"V{4 * width}").ravel().tolist(), strict=True):
+                out[i] = found
+            row, ids, ranks, joined = row[going], ids[going], ranks[going], joined[going]
+            if not len(row):
+                break
+            every, at = np.arange(len(row)), ranks.argmin(axis=1)
+            ids[every, at] = joined[every, at]
+            stays = np.ones(ids.shape, bool)
+            stays[every, at + 1] = False
+            ids = ids[stays].reshape(len(row), -1)
+            stays = np.ones(ranks.shape, bool)
+            stays[every, at] = False
+            ranks, joined = ranks[stays].reshape(len(row), -1), joined[stays].reshape(len(row), -1)
+            for near, has in ((at - 1, at > 0), (at, at < width - 2)):
+                r, c = every[has], near[has]
+                ranks[r, c], joined[r, c] = self._found(ids[r, c], ids[r, c + 1])
+        return out
 
     def merged(self, word: str) -> list[int]:
         """Ids of one word: join the pair of lowest rank, the leftmost first, until none is left."""
@@ -82,32 +135,60 @@ class Vocabulary:
         return [self.ids[p] for p in parts if p is not None]
 
 
-class _Encoder(dict):
-    """Word -> ids as bytes, filled from the lexicon or the merges when a word is first met."""
+class _Encoder:
+    """Encodes texts; keeps the ids of words met before, as bytes."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.lexicon.get(word.encode()) if self.lexicon else None
-        ids = np.array(self.vocabulary.merged(word), "<u4").tobytes() if found is None else found.tobytes()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text, four little-endian bytes each."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Find the ids of new words in the lexicon, or else by merging."""
+        lengths: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            spelled = word.encode()
+            lengths.setdefault(len(spelled), []).append((word, spelled))
+        for length, group in lengths.items():
+            if len(group) < MATRIX_WORDS or length > MATRIX_BYTES:
+                self.known.update((word, np.array(self.vocabulary.merged(word), "<u4").tobytes()) for word, _ in group)
+                continue
+            letters = np.frombuffer(b"".join(s for _, s in group), np.uint8).reshape(-1, length)
+            number = self.lexicon.numbers(letters) if self.lexicon else np.full(len(group), -1)
+            new = np.flatnonzero(number < 0)
+            self.known.update((group[i][0], self.lexicon.output(number[i]).tobytes()) for i in np.flatnonzero(number >= 0).tolist())
+            self.known.update(zip((group[i][0] for i in new.tolist()), self.vocabulary.merged_together(letters[new]), strict=True))
+
+    def _pieces(self, text: str) -> list[str | bytes]:
+        """The words of a text, and the ids of special tokens written out in it."""
         v = self.vocabulary
-        out = []
+        out: list[str | bytes] = []
         for piece in v.cuts.split(text) if v.cuts and "<" in text else [text]:
             if piece in v.special:
                 out.append(np.array(v.special[piece], "<u4").tobytes())
                 continue
             # The lower form of a capital sigma does not depend on its place in the word.
-            plain = piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-            out += map(self.__getitem__, v.words.findall(plain.lower()))
-        return b"".join(out)
+            low = (piece if piece.isascii() else unicodedata.normalize("NFC", piece).replace("Σ", "σ")).lower()
+            out += (v.words if _NOT_PLAIN.search(low) else v.plain_words).findall(low)
+        return out
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, four little-endian bytes each."""
+        out: list[bytes] = []
+        start = 0
+        while start < len(texts):
+            end, size = start, 0
+            while end < len(texts) and size < GROUP_CHARS:
+                size += len(texts[end])
+                end += 1
+            pieces = [self._pieces(t) for t in texts[start:end]]
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+            new = set().union(*pieces).difference(self.known)
+            self.known.update((p, p) for p in new if isinstance(p, bytes))
+            self._learn([p for p in new if isinstance(p, str)])
+            out += [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+            start = end
+        return out
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -165,7 +246,7 @@ class Tokenizer:
         def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoder = _encoder(vocabulary, lexicon)
             for texts in batches:
-                yield texts.map(encoder.encode).astype(object)
+                yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
 
         return encoded(filled(text))
 

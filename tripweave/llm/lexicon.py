@@ -83,15 +83,23 @@ class Lexicon:
             setattr(self, part, np.frombuffer(self._map, kind, size // np.dtype(kind).itemsize, at))
             at += size
         self.root = int(self.first[-1])
+        # Arcs lie in order of their state and label, so one search finds many.
+        self._arcs = np.repeat(np.arange(len(self.finals)), np.diff(self.first[:-1].astype(np.int64))) << 8 | self.labels
 
-    def get(self, word: bytes) -> np.ndarray | None:
-        """The word's ids, or None if the list lacks it."""
-        state, number = self.root, 0
-        for i in range(len(word)):
-            low, high = int(self.first[state]) + self._start, int(self.first[state + 1]) + self._start
-            arc = self._map.find(word[i : i + 1], low, high) - self._start
-            if arc < 0:
-                return None
-            number += int(self.skips[arc])
-            state = int(self.targets[arc])
-        return self.ids[self.offsets[number] : self.offsets[number + 1]] if self.finals[state] else None
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """The number of each word, -1 for words that the list lacks; words are rows of bytes of equal length."""
+        found, row = np.full(len(words), -1, np.int64), np.arange(len(words))
+        state, number = np.full(len(words), self.root, np.int64), np.zeros(len(words), np.int64)
+        for label in words.T:
+            arc = state << 8 | label[row]
+            at = np.minimum(np.searchsorted(self._arcs, arc), len(self._arcs) - 1)
+            hit = self._arcs[at] == arc
+            row, at = row[hit], at[hit]
+            state, number = self.targets[at].astype(np.int64), number[hit] + self.skips[at]
+        final = self.finals[state] == 1
+        found[row[final]] = number[final]
+        return found
+
+    def output(self, number: int) -> np.ndarray:
+        """The ids of the word with this number."""
+        return self.ids[self.offsets[number] : self.offsets[number + 1]]
