@@ -40,6 +40,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark, docs, tmp_path):
         "licenses": license_scan.scanned,
         "languages": lambda d: d.select(language_id.identified(F.col("text"), language_id.learned(d))),
         "tokens": lambda d: bpe.encoded(d, tokenizer),
+        "tokens and back": lambda d: bpe.round_trip(d, tokenizer),
         "leaks": lambda d: decontaminate.without_leaks(d, questions),
     }
     for name, job in jobs.items():
@@ -184,6 +185,22 @@ def test_tokens_equal_the_library():
     assert [encoder.encode([text])[0] for text in texts] == encoder.encode(texts)
 
 
+def test_decoded_texts_equal_the_library(spark, docs):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    frame = docs([*ODD, (8, "Ünïcode, 12 <|endoftext|> don't")])
+    found = bpe.round_trip(frame, path).collect()
+    assert len(found) == len(ODD) + 1
+    for r in found:
+        ids = library.encode(r["row"]["text"] or "", add_special_tokens=False).ids
+        assert np.frombuffer(r["ids"], "<u4").tolist() == ids
+        assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
+    tokenizer = bpe.Tokenizer(spark, path, [])
+    again = frame.select(tokenizer.decode(tokenizer.encode(F.col("text"))).alias("decoded")).collect()
+    assert sorted(r["decoded"] for r in again) == sorted(r["decoded"] for r in found)
+
+
 def test_lexicon_returns_its_words_only(tmp_path):
     words = {w.encode(): [i, i + 1][: 1 + i % 2] for i, w in enumerate({*WORDS, "a", "ab", "abc", "é"})}
     (tmp_path / "words").write_bytes(compiled(words))

@@ -23,7 +23,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,8 +38,8 @@ from tripweave.plans.storage import fresh_dir, shared_root
 LEXICON_WORDS = 50_000
 #: Encoded words that a worker keeps at hand; it starts afresh beyond that.
 CACHED_WORDS = 300_000
-#: Characters of text whose new words are merged together.
-GROUP_CHARS = 4_000_000
+#: Bytes of input that a worker takes at a time: their new words are merged together, and their results sent on.
+GROUP_BYTES = 1_000_000
 #: Fewer words than this of one length, and words of more bytes than this, are merged one by one.
 MATRIX_WORDS, MATRIX_BYTES = 32, 64
 #: Lower-case letters that plain texts consist of, besides ASCII.
@@ -173,22 +174,26 @@ class _Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts, four little-endian bytes each."""
-        out: list[bytes] = []
-        start = 0
-        while start < len(texts):
-            end, size = start, 0
-            while end < len(texts) and size < GROUP_CHARS:
-                size += len(texts[end])
-                end += 1
-            pieces = [self._pieces(t) for t in texts[start:end]]
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = set().union(*pieces).difference(self.known)
-            self.known.update((p, p) for p in new if isinstance(p, bytes))
-            self._learn([p for p in new if isinstance(p, str)])
-            out += [b"".join(map(self.known.__getitem__, p)) for p in pieces]
-            start = end
-        return out
+        pieces = [self._pieces(t) for t in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = set().union(*pieces).difference(self.known)
+        self.known.update((p, p) for p in new if isinstance(p, bytes))
+        self._learn([p for p in new if isinstance(p, str)])
+        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+
+
+def _groups(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of all batches in lists of about ``GROUP_BYTES`` each."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch).to_numpy(zero_copy_only=False), dtype=np.int64)
+        edges = [0, *(np.flatnonzero(np.diff(ends // GROUP_BYTES)) + 1).tolist(), len(batch)]
+        for start, end in zip(edges, edges[1:], strict=False):
+            yield batch.slice(start, end - start).to_pylist()
+
+
+def _decoded(ids: bytes, tokens: dict[int, str]) -> str:
+    return " ".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -242,11 +247,11 @@ class Tokenizer:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         vocabulary, lexicon = self._vocabulary_file, self._lexicon_file
 
-        @F.pandas_udf("binary")
-        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("binary")
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(vocabulary, lexicon)
-            for texts in batches:
-                yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
+            for texts in _groups(batches):
+                yield pa.array(encoder.encode(texts), pa.binary())
 
         return encoded(filled(text))
 
@@ -254,17 +259,39 @@ class Tokenizer:
         """The tokens of each list of ids, joined by spaces, special tokens included."""
         vocabulary = self._vocabulary_file
 
-        @F.pandas_udf("string")
-        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("string")
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = _vocabulary(vocabulary).tokens
-            for lists in batches:
-                yield lists.map(lambda x: " ".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist()))).astype(object)
+            for lists in _groups(batches):
+                yield pa.array([_decoded(x, tokens) for x in lists], pa.string())
 
         return decoded(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` of each text and ``decoded``, what they decode to, in one pass through one worker."""
+        vocabulary, lexicon = self._vocabulary_file, self._lexicon_file
+
+        @F.arrow_udf("ids binary, decoded string")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder, tokens = _encoder(vocabulary, lexicon), _vocabulary(vocabulary).tokens
+            for texts in _groups(batches):
+                ids = encoder.encode(texts)
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array([_decoded(x, tokens) for x in ids], pa.string())], ["ids", "decoded"])
+
+        return both(filled(text))
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
 
 def encoded(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """``row`` (the input columns) and ``ids`` of every document."""
+    tokenizer = Tokenizer(docs.sparkSession, tokenizer_file, frequent_words(docs, text))
+    return _rows(docs).withColumn("ids", tokenizer.encode(F.col(f"row.`{text}`")))
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """``row`` (the input columns), ``ids`` and ``decoded`` of every document."""
     tokenizer = Tokenizer(docs.sparkSession, tokenizer_file, frequent_words(docs, text))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return rows.withColumn("ids", tokenizer.encode(F.col(f"row.`{text}`"))).withColumn("decoded", tokenizer.decode(F.col("ids")))
+    return _rows(docs).withColumn("both", tokenizer.round_trip(F.col(f"row.`{text}`"))).select("row", "both.ids", "both.decoded")

@@ -77,7 +77,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Per document its token count and digests of its ids and of the text decoded from them."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_columns(bpe.encoded(_table(spark, folder, "documents").select("doc_id", "text"), file))
+    return token_columns(bpe.round_trip(_table(spark, folder, "documents").select("doc_id", "text"), file))
 
 
 def token_columns(encoded: DataFrame) -> DataFrame:
