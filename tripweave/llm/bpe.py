@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.llm.lexicon import Lexicon, compiled
+from tripweave.llm.staging import staged
 from tripweave.llm.text import filled
 from tripweave.plans.storage import fresh_dir, shared_root
 
@@ -230,7 +231,8 @@ def frequent_words(docs: DataFrame, text: str, limit: int = LEXICON_WORDS) -> li
     """The most frequent runs of lower-case letters over all documents."""
     words = docs.select(F.explode_outer(F.split(F.lower(filled(f"`{text}`")), r"[^\p{L}]+")).alias("word"))
     top = words.filter("word <> ''").groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
-    return [r["word"] for r in top.collect()]
+    # Written first: collected directly, every partition would send its own list of this length to the driver.
+    return [r["word"] for r in staged(top, "words").collect()]
 
 
 class Tokenizer:
