@@ -118,6 +118,14 @@ def test_leaks_and_changed_parameters(spark, docs):
     assert {r["doc_id"] for r in decontaminate.without_leaks(rows, items).collect()} == {3, 4}
 
 
+def test_a_repeated_phrase_is_no_leak(spark, docs):
+    question = prose(15, 11)
+    phrase = " ".join(question.split()[:8])
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    rows = docs([(1, " ".join(f"{phrase} {prose(20, 20 + i)}" for i in range(6))), (2, question)])
+    assert [(r["doc_id"], r["n_windows"], r["coverage"]) for r in decontaminate.leaks(rows, items).collect()] == [(2, 8, 1.0)]
+
+
 def test_license_texts_with_changes(docs):
     text = "Some words.\nreleased under the MIT licence\n\nPermission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n\nend"
     found = license_scan.scanned(docs([(1, text)])).first()["licenses"]

@@ -104,8 +104,8 @@ def leaks(
     plain_at = F.when(F.size("slots") == 0, F.col("item_at"))
     aligned = hits.groupBy("doc_id", "text_key", "item_id", "shift").agg(
         F.first("item_windows").alias("item_windows"),
-        F.size(F.collect_set("item_at")).alias("all_windows"),
-        F.size(F.collect_set(plain_at)).alias("plain_windows"),
+        F.collect_set("item_at").alias("all_at"),
+        F.collect_set(plain_at).alias("plain_at"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
     values = lambda part: F.size(F.array_distinct(F.transform("slots", lambda p: p[part])))
@@ -116,14 +116,16 @@ def leaks(
         "text_key",
         "item_id",
         "item_windows",
-        F.when(consistent, F.col("all_windows")).otherwise(F.col("plain_windows")).alias("n_windows"),
+        F.when(consistent, F.col("all_at")).otherwise(F.col("plain_at")).alias("found_at"),
         (consistent & changed).alias("reparameterised"),
     )
+    # A window of the question counts once, however often the document repeats it.
+    n_windows = F.size(F.array_distinct(F.flatten(F.collect_set("found_at"))))
     return (
         scored.groupBy("doc_id", "text_key", "item_id")
         .agg(
-            F.least(F.sum("n_windows"), F.first("item_windows")).cast("long").alias("n_windows"),
-            F.least(F.sum("n_windows") / F.first("item_windows"), F.lit(1.0)).alias("coverage"),
+            n_windows.cast("long").alias("n_windows"),
+            (n_windows / F.first("item_windows")).alias("coverage"),
             F.max("reparameterised").alias("reparameterised"),
         )
         .filter(F.col("coverage") >= MIN_COVERAGE)
