@@ -118,6 +118,13 @@ def test_leaks_and_changed_parameters(spark, docs):
     assert {r["doc_id"] for r in decontaminate.without_leaks(rows, items).collect()} == {3, 4}
 
 
+def test_changed_parameters_may_become_equal(spark, docs):
+    question = "Each of the 5 boxes in the old cellar holds some 3 lamps now and how many are there"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = decontaminate.leaks(docs([(1, question.replace("5", "4").replace("3", "4"))]), items).collect()
+    assert [(r["doc_id"], r["coverage"], r["reparameterised"]) for r in found] == [(1, 1.0, True)]
+
+
 def test_a_repeated_phrase_is_no_leak(spark, docs):
     question = prose(15, 11)
     phrase = " ".join(question.split()[:8])

@@ -108,8 +108,7 @@ def leaks(
         F.collect_set(plain_at).alias("plain_at"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
-    values = lambda part: F.size(F.array_distinct(F.transform("slots", lambda p: p[part])))
-    consistent = (values("q") == F.size("slots")) & (values("d") == F.size("slots"))
+    consistent = F.size(F.array_distinct(F.transform("slots", lambda p: p["q"]))) == F.size("slots")
     changed = F.exists("slots", lambda p: p["q"] != p["d"])
     scored = aligned.select(
         "doc_id",
