@@ -118,6 +118,16 @@ def test_leaks_and_changed_parameters(spark, docs):
     assert {r["doc_id"] for r in decontaminate.without_leaks(rows, items).collect()} == {3, 4}
 
 
+def test_copies_of_questions_with_few_plain_words(spark, docs):
+    numbers = "Compute 3 + 5 * 12 - 7 / 2 + 9 * 4 - 1 and give the result as a whole number"
+    short = "Who painted the Mona Lisa?"
+    names = "Did Anna, Boris, Clara, David, Elena or Felix sell the house to Greta, Henry, Irina and Jonas?"
+    items = spark.createDataFrame([(1, numbers), (2, short), (3, names), (4, "?!")], "item_id long, text string")
+    rows = docs([(1, f"{prose(9, 1)} {numbers}"), (2, f"{prose(9, 2)}. {short} {prose(9, 3)}"), (3, names.lower()), (4, names.replace(" ", "\n")), (5, "who painted the mona"), (6, "")])
+    found = [(r["doc_id"], r["item_id"], r["coverage"], r["reparameterised"]) for r in decontaminate.leaks(rows, items).collect()]
+    assert sorted(found) == [(1, 1, 1.0, False), (2, 2, 1.0, False), (3, 3, 1.0, False), (4, 3, 1.0, False)]
+
+
 def test_changed_parameters_may_become_equal(spark, docs):
     question = "Each of the 5 boxes in the old cellar holds some 3 lamps now and how many are there"
     items = spark.createDataFrame([(1, question)], "item_id long, text string")

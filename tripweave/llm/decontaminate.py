@@ -5,10 +5,12 @@ placeholders, everything else stays a lower-case word. Documents and questions a
 joined on hashes of template windows. Hits on one diagonal (the same shift between
 question and document) are then read together, and the placeholders' values must
 map consistently: where the question repeats a value, so must the document. Windows
-of plain words count in any case; windows with placeholders only if consistent.
+that hold the question's own words, whatever their case, count in any case; windows
+with other values only if consistent.
 
-Defined results for odd input: null texts have no windows; a question of fewer
-words than a window has none and is never reported; equal texts are all reported;
+Defined results for odd input: null texts and texts without words have no windows;
+a question of fewer words than a window is one window, found wherever its words
+stand in a row, but not re-parameterised; equal texts are all reported;
 rows with equal ids but other texts are told apart; empty tables give empty results.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.llm.staging import staged
-from tripweave.llm.text import filled, let, window_hashes
+from tripweave.llm.text import filled
 
 #: Units of measure and currency that become one placeholder.
 UNITS = (
@@ -58,25 +60,41 @@ def _template_hash(word: Column) -> Column:
     )
 
 
-def _windows(frame: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per template window: its hash, position and the words of the whole text."""
+def _hashed(frame: DataFrame, keys: list[str]) -> DataFrame:
+    """The words of each text, and the hashes of their templates and of the words as they are."""
     words = frame.select(*keys, template_words(F.col("text")).alias("words"))
-    hashes = window_hashes(F.transform("words", _template_hash), WIDTH)
-    return words.select(*keys, "words", F.posexplode_outer(hashes).alias("at", "hash"))
+    plain = F.transform("words", lambda w: F.xxhash64(F.ltrim(w, F.lit(_NAME))))
+    return words.select(*keys, "words", F.transform("words", _template_hash).alias("templates"), plain.alias("plain"))
+
+
+def _run(hashes: str, width: int) -> Column:
+    """The hash of the run of ``width`` words at ``at``; null where the text ends before."""
+    return F.when(F.col("at") + width <= F.size(hashes), F.xxhash64(*[F.get(hashes, F.col("at") + k) for k in range(width)]))
 
 
 def question_windows(questions: DataFrame, item_id: str, text: str) -> DataFrame:
-    """Windows with enough plain words, with their words and the number of windows of the question."""
+    """Windows of the words as they are, and of their templates where enough plain words are left.
+
+    Each comes with its words and the number of windows of the question. A question
+    of fewer words than a window is one window of its own ``width``.
+    """
     rows = questions.select(F.col(f"`{item_id}`").alias("item_id"), filled(f"`{text}`").alias("text")).distinct()
-    found = _windows(rows, ["item_id"]).select(
+    size = F.size("words")
+    found = _hashed(rows, ["item_id"]).filter(F.col("words")[0] != "").select("*", F.posexplode("plain").alias("at", "word"))
+    exact = F.coalesce(*[F.when(size == w, _run("plain", w)) for w in range(1, WIDTH)], _run("plain", WIDTH))
+    found = found.filter(F.col("at") <= F.greatest(size - WIDTH, F.lit(0))).select(
         "item_id",
-        "hash",
         F.col("at").alias("item_at"),
         F.slice("words", F.col("at") + 1, WIDTH).alias("item_words"),
-        F.greatest(F.size("words") - (WIDTH - 1), F.lit(1)).alias("item_windows"),
+        F.greatest(size - (WIDTH - 1), F.lit(1)).alias("item_windows"),
+        F.least(size, F.lit(WIDTH)).alias("width"),
+        exact.alias("exact"),
+        _run("templates", WIDTH).alias("template"),
     )
     plain = F.size(F.filter("item_words", lambda w: ~_is_slot(w)))
-    return found.filter(F.col("hash").isNotNull() & (plain >= MIN_PLAIN))
+    with_slots = (plain >= MIN_PLAIN) & (plain < WIDTH) & (F.col("width") == WIDTH)
+    kinds = F.array(F.struct(F.lit(True).alias("as_is"), F.col("exact").alias("hash")), F.when(with_slots, F.struct(F.lit(False).alias("as_is"), F.col("template").alias("hash"))))
+    return found.select("*", F.explode(F.array_compact(kinds)).alias("kind")).select("kind.*", "item_id", "item_at", "item_words", "item_windows", "width")
 
 
 def leaks(
@@ -89,19 +107,32 @@ def leaks(
     ``reparameterised`` (some placeholder has another value than in the question).
     """
     items = staged(question_windows(questions, item_id, item_text), "questions")
-    if items.count() <= BROADCAST_WINDOWS:
+    sizes = {r["width"]: r["count"] for r in items.groupBy("width").count().collect()}
+    if sum(sizes.values()) <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_key"), filled(f"`{text}`").alias("text"))
     pairs = F.filter(
         F.zip_with("item_words", F.slice("words", F.col("at") + 1, WIDTH), lambda q, d: F.struct(q.alias("q"), d.alias("d"))),
         lambda p: _is_slot(p["q"]),
     )
+    runs = [_run("templates", WIDTH), _run("plain", WIDTH), *[_run("plain", w) for w in sorted(sizes) if w < WIDTH]]
     hits = (
-        _windows(rows, ["doc_id", "text_key"])
+        _hashed(rows, ["doc_id", "text_key"])
+        .select("*", F.posexplode("plain").alias("at", "word"))
+        .select("doc_id", "text_key", "words", "at", F.explode(F.array(*runs)).alias("hash"))
         .join(items, "hash")
-        .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "item_windows", pairs.alias("slots"))
+        .select(
+            "doc_id",
+            "text_key",
+            "item_id",
+            (F.col("at") - F.col("item_at")).alias("shift"),
+            "item_at",
+            "item_windows",
+            "as_is",
+            F.when(F.col("as_is"), F.array().cast("array<struct<q: string, d: string>>")).otherwise(pairs).alias("slots"),
+        )
     )
-    plain_at = F.when(F.size("slots") == 0, F.col("item_at"))
+    plain_at = F.when(F.col("as_is"), F.col("item_at"))
     aligned = hits.groupBy("doc_id", "text_key", "item_id", "shift").agg(
         F.first("item_windows").alias("item_windows"),
         F.collect_set("item_at").alias("all_at"),
