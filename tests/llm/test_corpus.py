@@ -162,6 +162,14 @@ def test_secrets_by_pattern_and_by_format(docs):
     assert any(s["kind"] in ("format", "hex") for s in found[99])
 
 
+def test_copies_do_not_change_what_is_learned(docs):
+    # Made-up credentials; the first one stands in many copies of a document.
+    rows = [(i, f"token = {hashlib.md5(str(i).encode()).hexdigest()}") for i in range(60)]
+    once, often = (secret_scan.learned(docs(rows + rows[:1] * n)) for n in (0, 200))
+    assert once.keys() == often.keys() == {"assign", "hex"}
+    assert all(once[kind].arcs == often[kind].arcs for kind in once)
+
+
 def test_automaton_prefers_its_format():
     learned = Automaton([f"{'0a' * n}" for n in range(3, 9)] * 20, 10)
     assert learned.score("0a0a0a0a") > learned.score("gggggggg") + 1

@@ -88,13 +88,18 @@ def examples(texts: Column) -> Column:
 
 def learned(docs: DataFrame, text: str = "text") -> dict[str, Automaton]:
     """An automaton per pattern with enough examples, and one of ordinary long words."""
-    values = docs.select(F.explode_outer(examples(filled(f"`{text}`"))).alias("x")).select("x.*")
-    # Examples with the smallest hashes are taken, so the sample does not depend on how the table is split.
+    values = docs.select(F.explode_outer(examples(filled(f"`{text}`"))).alias("x")).groupBy("x.kind", "x.value").count()
+    # Distinct examples with the smallest hashes are taken, so the sample depends neither on copies nor on how the table is split.
     ranked = values.withColumn("order", F.xxhash64("value")).withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy("order", "value")))
-    sample: dict[str, list[str]] = {}
+    sample: dict[str, list[tuple[str, int]]] = {}
     for row in ranked.filter(F.col("rank") <= SAMPLE).filter("kind IS NOT NULL").orderBy("kind", "rank").collect():
-        sample.setdefault(row["kind"], []).append(row["value"].translate(_CLASSES))
-    return {kind: Automaton(found, _SYMBOLS) for kind, found in sample.items() if len(found) >= MIN_EXAMPLES}
+        sample.setdefault(row["kind"], []).append((row["value"].translate(_CLASSES), row["count"]))
+    found = {}
+    for kind, forms in sample.items():
+        # Where only a few values exist, how often each occurs tells the usual from the odd one.
+        most = 1 if len(forms) >= MIN_EXAMPLES else SAMPLE // MIN_EXAMPLES
+        found[kind] = [form for form, count in forms for _ in range(min(count, most))]
+    return {kind: Automaton(forms, _SYMBOLS) for kind, forms in found.items() if len(forms) >= MIN_EXAMPLES}
 
 
 def margin(word: str, automata: dict[str, Automaton]) -> float:
