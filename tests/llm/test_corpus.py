@@ -102,6 +102,12 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert sum(r["first"] for r in found.values()) == len({r["class_id"] for r in found.values()})
 
 
+def test_links_are_counted_once_where_blocks_are_empty(spark, docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BUCKET_SHINGLES", 150)  # so that every pair is dealt to several blocks
+    rows = [(2 * i + end, f"{prose(80, 300 + i)} end{end}") for i in range(12) for end in (0, 1)]
+    assert {r["n_links"] for r in jaccard_join.classes(docs(rows)).collect()} == {1}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "u long, v long")
     assert {r["node"]: r["root"] for r in components(edges).collect()} == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}

@@ -189,13 +189,13 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def _links(table: pa.Table) -> pa.RecordBatch:
     """Count every member's similar partners in this part and name its component there."""
-    nodes, block = table["node"].to_numpy(), table["block"].to_numpy()
+    nodes, block, other = (table[name].to_numpy() for name in ("node", "block", "other"))
     sets = [s.values.to_numpy() for s in table["shingles"]]
     size = np.array([len(s) for s in sets])
     both = overlaps(sets)
     linked = both >= SIMILARITY * (size[:, None] + size[None, :] - both) - 1e-3
     np.fill_diagonal(linked, False)
-    if block.min() != block.max():  # pairs within a block are compared in a part of their own
+    if block[0] != other[0]:  # pairs within a block are compared in a part of their own
         linked &= block[:, None] != block[None, :]
     return pa.record_batch([pa.array(nodes), pa.array(nodes[_roots(linked)]), pa.array(linked.sum(axis=1).astype(np.int64))], ["u", "v", "links"])
 
@@ -205,7 +205,7 @@ def _parts(members: DataFrame, key: str, blocks: Column) -> DataFrame:
     dealt = members.withColumn("blocks", blocks.cast("int")).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     sent = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     part = F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))
-    return sent.withColumn("part", part).drop("blocks", "other", key)
+    return sent.withColumn("part", part).drop("blocks", key)
 
 
 def _compared(parts: DataFrame, compare: Callable, schema: str) -> DataFrame:
