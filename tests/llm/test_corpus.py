@@ -156,6 +156,13 @@ def test_license_texts_with_changes(docs):
     assert license_scan.licenses_in("Released under the MIT License.", license_scan.Templates(license_scan.LICENSES))[0][0] == "MIT"
 
 
+def test_neighbouring_licenses_are_told_apart():
+    templates = license_scan.Templates(license_scan.LICENSES)
+    for name, texts in license_scan.LICENSES.items():
+        for text in texts:
+            assert templates.best(license_scan.words(text)) == (name, 1.0)
+
+
 def test_secrets_by_pattern_and_by_format(docs):
     r = random.Random(3)
     key = lambda n: "".join(r.choice("0123456789abcdef") for _ in range(n))

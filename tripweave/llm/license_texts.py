@@ -1,8 +1,11 @@
 """Licence notices and texts that documents are compared with.
 
-One entry per licence (by SPDX identifier); each string is one paragraph or notice.
+One entry per licence (by SPDX identifier); each string is one paragraph, notice or
+full text. The full texts are the files in the folder ``licenses``.
 """
 
+import pkgutil
+
 LICENSES = {
     "MIT": [
         "Released under the MIT License.",
@@ -56,3 +59,39 @@ LICENSES = {
         "This is free and unencumbered software released into the public domain.",
     ],
 }
+
+_GNU = (
+    "This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+    "the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+)
+for _id, _name, _versions in (
+    ("GPL", "General Public License", ("1", "2", "3")),
+    ("LGPL", "Library General Public License", ("2",)),
+    ("LGPL", "Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "Affero General Public License", ("3",)),
+):
+    for _version in _versions:
+        _key = f"{_id}-{_version if '.' in _version else _version + '.0'}"
+        _notices = LICENSES.setdefault(_key, [])
+        _notices.append(f"This work is licensed under the GNU {_name}, version {_version}.")
+        for _what in ("program", "library"):
+            _notices.append(_GNU.format(what=_what, name=_name, version=_version))
+
+for _id, _name in (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    for _version, _kind in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        LICENSES.setdefault(f"CC-{_id}-{_version}", []).extend(
+            [f"Licensed under CC {_id} {_version}.", f"This work is licensed under a Creative Commons {_name} {_version} {_kind} License."]
+        )
+
+for _id in (
+    *("Apache-2.0", "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0"),
+    *("GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0", "Unlicense", "Zlib"),
+):
+    LICENSES.setdefault(_id, []).append(pkgutil.get_data(__package__, f"licenses/{_id}.txt").decode())
