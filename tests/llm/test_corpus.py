@@ -163,6 +163,19 @@ def test_neighbouring_licenses_are_told_apart():
             assert templates.best(license_scan.words(text)) == (name, 1.0)
 
 
+def test_licenses_inside_longer_passages():
+    templates = license_scan.Templates(license_scan.LICENSES)
+    notice = "Copyright 2020 Jane Doe. Released under the MIT License."
+    [(name, start, end, score)] = license_scan.licenses_in(notice, templates)
+    assert (name, notice[start:end], score) == ("MIT", "Released under the MIT License", 1.0)
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1"):
+        full = license_scan.LICENSES[name][-1]
+        line = f"{prose(4000, 1)} {' '.join(full.split())} {prose(4000, 2)}"
+        found = license_scan.licenses_in(line, templates)
+        assert [f[0] for f in found] == [name] and found[0][3] > 0.99, name
+    assert license_scan.licenses_in(prose(3000, 3), templates) == []
+
+
 def test_secrets_by_pattern_and_by_format(docs):
     r = random.Random(3)
     key = lambda n: "".join(r.choice("0123456789abcdef") for _ in range(n))

@@ -4,6 +4,8 @@ Every line and every paragraph of a text is compared with licence templates afte
 both are reduced to lower-case words. The measure is the Dice coefficient over word
 bigrams, sentence ends included as words. Two sets can only reach the least score if
 their sizes are close, so a passage meets few templates, and most meet none.
+Licences inside longer passages, or over several paragraphs, are found as spans: where
+a text holds enough bigrams of a template, spans between them are compared likewise.
 
 Defined results for odd input: null and blank texts hold no licence; a passage that
 fits several templates reports the best, ties by licence name; repeated rows get
@@ -13,8 +15,9 @@ equal results; an empty table gives an empty result. Positions are code points.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,13 +45,20 @@ class Templates:
     def __init__(self, licenses: dict[str, list[str]], least: float = MIN_DICE):
         self.least = least
         self.by_size: dict[int, list[tuple[str, Counter]]] = {}
+        self.all: list[tuple[str, Counter]] = []
+        self.holders: dict[tuple[str, str], list[tuple[int, int]]] = {}  # bigram -> templates and its counts there
         for name in sorted(licenses):
             for text in licenses[name]:
                 pairs = bigrams(words(text))
                 size = pairs.total()
+                for pair, n in pairs.items():
+                    if all(pair):
+                        self.holders.setdefault(pair, []).append((len(self.all), n))
+                self.all.append((name, pairs))
                 # 2 * min(a, b) / (a + b) >= least bounds the ratio of the sizes.
                 for other in range(int(size * least / (2 - least)), int(size * (2 - least) / least) + 2):
                     self.by_size.setdefault(other, []).append((name, pairs))
+        self.pairs = set(self.holders)
 
     def best(self, passage: list[str]) -> tuple[str, float] | None:
         """The licence that a passage's words resemble most, if any."""
@@ -64,10 +74,76 @@ class Templates:
         return found
 
 
+    def _fewest(self, number: int) -> float:
+        """Bigrams of a template that a span must hold, without those of its ends."""
+        return self.all[number][1].total() * self.least / (2 - self.least) - 2
+
+    def near(self, text: list[str]) -> list[int]:
+        """Numbers of the templates of which a text holds enough bigrams."""
+        held: Counter = Counter()
+        for pair in self.pairs.intersection(zip(text, text[1:], strict=False)):
+            for number, n in self.holders[pair]:
+                held[number] += n
+        return [number for number, n in held.items() if n >= self._fewest(number)]
+
+    def spans(self, number: int, text: list[str]) -> Iterator[tuple[int, int, float]]:
+        """(first word, end, score) of the parts of a text that resemble a template."""
+        template = self.all[number][1]
+        size = template.total()
+        most = int(size * (2 - self.least) / self.least)
+        pairs = list(zip(text, text[1:], strict=False))
+        hits = [i for i, pair in enumerate(pairs) if pair in template]
+
+        def best(spans: Iterable[tuple[int, int, int]]) -> tuple[float, int, int]:
+            """The best of spans that grow by one bigram each, given by first word, end and the new bigram."""
+            seen, shared, found = Counter(), 0, (0.0, 0, 0)
+            for first, end, new in spans:
+                seen[pairs[new]] += 1
+                shared += seen[pairs[new]] <= template[pairs[new]]
+                ends = (("", text[first]) in template) + ((text[end - 1], "") in template)
+                found = max(found, (2 * (shared + ends) / (end - first + 1 + size), first, end))
+            return found
+
+        at = 0
+        while at < len(hits):
+            stop = bisect_left(hits, hits[at] + most)
+            if stop - at >= self._fewest(number):
+                _, _, end = best((hits[at], i + 2, i) for i in hits[at:stop])
+                last = bisect_left(hits, end - 1)
+                dice, first, end = best((i, end, i) for i in reversed(hits[at:last]))
+                if dice >= self.least:
+                    yield first, end, dice
+                    at = last
+                    continue
+            at += size // 64 + 1
+
+
+def _inside(text: str, templates: Templates, found: list[tuple[str, int, int, float]]) -> Iterator[tuple[str, int, int, float]]:
+    """Licences in spans of a text that are no part of what was ``found`` in it."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    own = [text[a:b].lower() for a, b in places]
+    starts = [a for a, _ in places]
+    taken = [(bisect_left(starts, a), bisect_left(starts, b)) for _, a, b, _ in found]
+    spans = []
+    for number in templates.near(own):
+        name, template = templates.all[number]
+        for first, end, dice in templates.spans(number, own):
+            both = end - first + 1 + template.total()
+            # Bigrams shared less those that are not: the larger text wins over its parts, and the right version over others.
+            spans.append((both - 1.5 * (1 - dice) * both, dice, name, first, end))
+    chosen: list[tuple[int, int]] = []
+    for _, dice, name, first, end in sorted(spans, key=lambda x: (-x[0], -x[1], *x[2:])):
+        # A span may hold smaller finds, but not be part of a find or of a better span.
+        apart = all(b <= first or end <= a for a, b in chosen)
+        if apart and all(b <= first or end <= a or (first <= a and b <= end and b - a < end - first) for a, b in taken):
+            chosen.append((first, end))
+            yield name, places[first][0], places[end - 1][1], dice
+
+
 def licenses_in(text: str, templates: Templates) -> list[tuple[str, int, int, float]]:
-    """(licence, start, end, score) of every line, and every paragraph of several lines, that is a licence text."""
+    """(licence, start, end, score) of every line, paragraph of several lines, and other span that is a licence text."""
     found: list[tuple[str, int, int, float]] = []
-    at, start, lines, passage = 0, 0, 0, []
+    at, start, lines, passage, every = 0, 0, 0, [], []
     for line in [*text.split("\n"), ""]:
         own = words(line)
         if not own:  # a blank line ends the paragraph
@@ -80,7 +156,10 @@ def licenses_in(text: str, templates: Templates) -> list[tuple[str, int, int, fl
             start = start if lines else at
             lines += 1
             passage += own
+            every += own
         at += len(line) + 1
+    if templates.near(every):
+        found += list(_inside(text, templates, found))
     return sorted(found, key=lambda f: f[1:3])
 
 
