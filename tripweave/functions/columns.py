@@ -6,6 +6,8 @@ code generation and need no Python at execution time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -36,10 +38,24 @@ def parse_wallclock(text: Column) -> Column:
     return F.when(trimmed.rlike(WALLCLOCK_TEXT), trimmed.try_cast(TimestampNTZType()))
 
 
-def to_wallclock(c: Column, source_type: DataType) -> Column:
-    """Bring a time column of any supported physical type to ``timestamp_ntz``."""
+def parse_known_forms(text: Column) -> Column:
+    """``parse_wallclock``, which also takes two other forms in which sources are known to write times.
+
+    These are ``MM/dd/yyyy HH:mm:ss``, and an accepted form followed by ``EST`` or ``EDT``.
+    The zone word is ignored, since all times are local wall-clock times.
+    """
+    stripped = strip_spaces(text)
+    month_first = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+    return parse_wallclock(
+        F.when(stripped.rlike(month_first), F.regexp_replace(stripped, month_first, "$3-$1-$2 $4"))
+        .otherwise(F.regexp_replace(stripped, r"(?<=[0-9]) E[SD]T$", ""))
+    )
+
+
+def to_wallclock(c: Column, source_type: DataType, parse: Callable[[Column], Column] = parse_wallclock) -> Column:
+    """Bring a time column of any supported physical type to ``timestamp_ntz``; ``parse`` reads texts."""
     if isinstance(source_type, StringType):
-        return parse_wallclock(c)
+        return parse(c)
     if isinstance(source_type, TimestampNTZType):
         return c
     if isinstance(source_type, TimestampType):
@@ -91,6 +107,20 @@ def non_finite_flag(amount: Column) -> Column:
     )
 
 
+def in_dollars(cent_sum: Column) -> Column:
+    """An exact sum of cents as a double of dollars; 0 for NULL."""
+    return (F.coalesce(cent_sum, F.lit(0)).cast("decimal(38,0)") / F.lit(100)).cast("double")
+
+
+def amount_total(amount: Column) -> Column:
+    """Aggregate: the exact sum of a group's amounts; 0 without any, NaN with a NaN or infinite one."""
+    return (
+        F.when(non_finite_flag(amount) == 1, F.lit(float("nan")))
+        .when(beyond_exact(amount), F.sum(amount))
+        .otherwise(in_dollars(F.sum(cents(amount))))
+    )
+
+
 def half_up_ratio(total: str, n: str, per_unit: int = 1) -> Column:
     """``round(total / n / per_unit, 2)`` with ties away from zero, exactly.
 

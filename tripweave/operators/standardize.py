@@ -10,6 +10,8 @@ such NULL visible so it cannot pass the quality rules unnoticed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from tripweave.config import AMOUNT, DROPOFF, PASSENGERS, PICKUP, VENDOR, SourceSpec
-from tripweave.functions.columns import basename, to_wallclock
+from tripweave.functions.columns import basename, parse_wallclock, to_wallclock
 
 
 class MissingColumnsError(ValueError):
@@ -74,15 +76,19 @@ def _to_double(c: Column, source_type: DataType) -> Column:
     return c.try_cast(DoubleType())
 
 
-def _to_timestamp(c: Column, source_type: DataType) -> Column:
+TimeParser = Callable[[Column], Column]
+
+
+def _to_timestamp(c: Column, source_type: DataType, parse: TimeParser) -> Column:
     """Wall-clock time as a session-zone timestamp (the session zone is expected to be UTC)."""
-    return to_wallclock(c, source_type).cast(TimestampType())
+    return to_wallclock(c, source_type, parse).cast(TimestampType())
 
 
-def target_columns(df: DataFrame, spec: SourceSpec) -> dict[str, Column]:
+def target_columns(df: DataFrame, spec: SourceSpec, parse: TimeParser = parse_wallclock) -> dict[str, Column]:
     """The five target-schema expressions for ``df``, keyed by output name.
 
     Output names keep the source's own time-column names, as the bronze table does.
+    ``parse`` reads times that arrive as text.
     """
     require_columns(spec, df.schema)
     t = {name: _field(df.schema, name) for name in spec.required_columns}
@@ -90,21 +96,21 @@ def target_columns(df: DataFrame, spec: SourceSpec) -> dict[str, Column]:
         VENDOR: _to_int(F.col(t[VENDOR].name), t[VENDOR].dataType),
         PASSENGERS: _to_int(F.col(t[PASSENGERS].name), t[PASSENGERS].dataType),
         AMOUNT: _to_double(F.col(t[AMOUNT].name), t[AMOUNT].dataType),
-        spec.pickup_col: _to_timestamp(F.col(t[spec.pickup_col].name), t[spec.pickup_col].dataType),
+        spec.pickup_col: _to_timestamp(F.col(t[spec.pickup_col].name), t[spec.pickup_col].dataType, parse),
         spec.dropoff_col: _to_timestamp(
-            F.col(t[spec.dropoff_col].name), t[spec.dropoff_col].dataType
+            F.col(t[spec.dropoff_col].name), t[spec.dropoff_col].dataType, parse
         ),
     }
 
 
-def standardize(df: DataFrame, spec: SourceSpec, *keep: str) -> DataFrame:
+def standardize(df: DataFrame, spec: SourceSpec, *keep: str, parse: TimeParser = parse_wallclock) -> DataFrame:
     """Cast to the target schema and keep only the five business columns (plus ``keep``).
 
     Output: VendorID int, passenger_count int, total_amount double, and the
     source's pickup and dropoff columns as timestamps. Never raises on a value:
     what cannot be cast becomes NULL. Idempotent on its own output.
     """
-    exprs = target_columns(df, spec)
+    exprs = target_columns(df, spec, parse)
     return df.select(*[e.alias(n) for n, e in exprs.items()], *keep)
 
 
@@ -112,8 +118,8 @@ def standardize(df: DataFrame, spec: SourceSpec, *keep: str) -> DataFrame:
 LOSS_COLUMNS = (VENDOR, PASSENGERS, AMOUNT, PICKUP, DROPOFF)
 
 
-def _raw_and_cast(df: DataFrame, spec: SourceSpec) -> list[tuple[str, Column, Column]]:
-    exprs = target_columns(df, spec)
+def _raw_and_cast(df: DataFrame, spec: SourceSpec, parse: TimeParser = parse_wallclock) -> list[tuple[str, Column, Column]]:
+    exprs = target_columns(df, spec, parse)
     raw = {name: F.col(_field(df.schema, name).name) for name in spec.required_columns}
     canonical = {spec.pickup_col: PICKUP, spec.dropoff_col: DROPOFF}
     out = []
@@ -154,7 +160,7 @@ def cast_losses(df: DataFrame, spec: SourceSpec) -> DataFrame:
     )
 
 
-def cast_loss_rows(df: DataFrame, spec: SourceSpec, path_col: str) -> DataFrame:
+def cast_loss_rows(df: DataFrame, spec: SourceSpec, path_col: str, parse: TimeParser = parse_wallclock) -> DataFrame:
     """One row per raw row and column whose non-NULL raw value became NULL.
 
     Columns: taxi_type, landing_path, column_name, raw_value (the raw value as text).
@@ -165,7 +171,7 @@ def cast_loss_rows(df: DataFrame, spec: SourceSpec, path_col: str) -> DataFrame:
             raw.isNotNull() & cast.isNull(),
             F.struct(F.lit(name).alias("column_name"), raw.cast("string").alias("raw_value")),
         )
-        for name, raw, cast in _raw_and_cast(df, spec)
+        for name, raw, cast in _raw_and_cast(df, spec, parse)
     ])
     lost = df.select(F.col(path_col).alias("landing_path"),
                      F.explode(F.array_compact(entries)).alias("e"))

@@ -40,7 +40,7 @@ from tripweave.config import (
     SourceSpec,
     Thresholds,
 )
-from tripweave.functions.columns import basename
+from tripweave.functions.columns import basename, parse_wallclock
 from tripweave.operators import audit, curate, rules, standardize
 from tripweave.plans import storage
 from tripweave.sources import landing
@@ -56,6 +56,10 @@ LABELLED_STAGING = "_labelled"
 YELLOW_VIEW = "yellow_taxi_trips"
 
 
+# What tells one version of a landed file from another.
+FILE_VERSION = ("size_bytes", "modified_at")
+
+
 def bronze_table(spec: SourceSpec) -> str:
     return f"{spec.taxi_type}_taxi_trips"
 
@@ -134,6 +138,9 @@ class CurationRun:
                             (self.silver_root, GOLD)):
             storage.mkdirs(self.spark, f"{root}/{layer}")
 
+    def gold_path(self, table: str) -> str:
+        return f"{self.silver_root}/{GOLD}/{table}"
+
     # ---- landing -------------------------------------------------------
 
     def listing(self) -> DataFrame:
@@ -166,9 +173,13 @@ class CurationRun:
                 f"{spec.landing_dir}"
             )
 
-    def raw(self, spec: SourceSpec) -> DataFrame:
-        """Raw rows of the source's discovered files (other entries are never read)."""
-        files = self.discovered().where(F.col("taxi_type") == spec.taxi_type)
+    def files_of(self, spec: SourceSpec) -> DataFrame:
+        """The source's discovered files."""
+        return self.discovered().where(F.col("taxi_type") == spec.taxi_type)
+
+    def raw(self, spec: SourceSpec, files: DataFrame | None = None) -> DataFrame:
+        """Raw rows of ``files``, by default the source's discovered files (other entries are never read)."""
+        files = self.files_of(spec) if files is None else files
         return semi_join_paths(self.inputs.trips(self.spark, spec), files, LANDING_PATH)
 
     def validate(self) -> DataFrame:
@@ -190,9 +201,10 @@ class CurationRun:
     def standardized(self, spec: SourceSpec, *keep: str) -> DataFrame:
         return standardize.standardize(self.raw(spec), spec, *keep)
 
-    def bronze_frame(self, spec: SourceSpec) -> DataFrame:
+    def bronze_frame(self, spec: SourceSpec, files: DataFrame | None = None,
+                     parse: standardize.TimeParser = parse_wallclock) -> DataFrame:
         """Target schema plus ``_source_file`` and one ``_ingestion_ts`` for the whole run."""
-        std = self.standardized(spec, LANDING_PATH)
+        std = standardize.standardize(self.raw(spec, files), spec, LANDING_PATH, parse=parse)
         return std.select(
             *[c for c in std.columns if c != LANDING_PATH],
             basename(F.col(LANDING_PATH)).alias(SOURCE_FILE),
@@ -202,19 +214,22 @@ class CurationRun:
     def write_bronze(self, spec: SourceSpec) -> int:
         """Replace the source's bronze table (data and schema); return rows written."""
         self.require_files(spec)
-        names = self.discovered().where(F.col("taxi_type") == spec.taxi_type).select("file_name")
-        return self.replace_bronze(spec, self.bronze_frame(spec), names)
+        return self.replace_bronze(spec, self.bronze_frame(spec), self.files_of(spec))
 
-    def replace_bronze(self, spec: SourceSpec, frame: DataFrame, names: DataFrame) -> int:
+    def replace_bronze(self, spec: SourceSpec, frame: DataFrame, files: DataFrame) -> int:
         """Write ``frame`` as the source's bronze table, a folder per landed file, and record the files."""
         obs = Observation(f"bronze_{spec.taxi_type}")
         (frame.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
          .partitionBy(SOURCE_FILE).parquet(self.bronze_path(spec)))
-        names.select("file_name").write.mode("overwrite").parquet(self.ingested_path(spec))
+        self.record_files(spec, files, "overwrite")
         return int(obs.get["rows"])
 
+    def record_files(self, spec: SourceSpec, files: DataFrame, mode: str) -> None:
+        """Note that these versions of the files are complete in bronze."""
+        files.select("file_name", *FILE_VERSION).write.mode(mode).parquet(self.ingested_path(spec))
+
     def ingested_path(self, spec: SourceSpec) -> str:
-        """Where the names of the files that are complete in bronze are kept."""
+        """Where the names and versions of the files that are complete in bronze are kept."""
         return f"{self.bronze_root}/{BRONZE}/_ingested_{spec.taxi_type}"
 
     def bronze(self, spec: SourceSpec) -> DataFrame:
@@ -340,6 +355,10 @@ class CurationRun:
             f"FROM parquet.`{path}` WHERE {SOURCE} = 'yellow'"
         )
 
+    def yellow_view(self) -> DataFrame:
+        """The rows that the yellow view shows."""
+        return self.spark.sql(self.view_sql())
+
     def publish_view(self, name: str = YELLOW_VIEW) -> DataFrame:
         """Create or replace the yellow view; it is re-read from the table on every query."""
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {self.view_sql()}")
@@ -373,8 +392,7 @@ class CurationRun:
                 self.write_rejects(spec)
         if "silver" in stages:
             report.rows.update(self.write_silver().rows)
-            self.publish_view()
-            report.rows["yellow_trips_view"] = self.spark.table(YELLOW_VIEW).count()
+            report.rows["yellow_trips_view"] = self.yellow_view().count()
         return report
 
 

@@ -75,6 +75,7 @@ def published_run(spark: SparkSession, root: str, warehouse: str | None = None)
         run = CurationRun(spark, inputs, target, target)
         run.run(("bronze", "silver"))
         storage.write_text(spark, marker, target)
+        run.publish_view()
     _BUILDS[cache_key] = run
     return run
 

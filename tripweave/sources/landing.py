@@ -41,7 +41,7 @@ def discovered_files(
     checksum files and markers are skipped. Files are read in byte-wise
     file-name order; ``file_rank`` is the 1-based position.
 
-    Columns: taxi_type, path, file_name, file_rank, modified_at, footer_schema.
+    Columns: taxi_type, path, file_name, file_rank, size_bytes, modified_at, footer_schema.
     """
     cfg = _specs_frame(spark, specs).select("taxi_type", "landing_dir")
     files = listing.join(
@@ -54,6 +54,7 @@ def discovered_files(
         "path",
         "file_name",
         F.row_number().over(order).cast("int").alias("file_rank"),
+        "size_bytes",
         "modified_at",
         "footer_schema",
     )
