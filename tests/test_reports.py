@@ -61,6 +61,15 @@ PAIRS = {
     "run_all_stages": sql.RUN_ALL_STAGES,
     "streaming_monthly_avg": sql.MONTHLY_AVG_AMOUNT_BY_SOURCE,
     "silver_stream_upsert": sql.SILVER_MERGED_STATE,
+    "repair_rejected_times": sql.REPAIR_REJECTED_TIMES,
+    "publish_catalog": sql.PUBLISH_CATALOG,
+    "gold_daily_trips": sql.GOLD_DAILY_TRIPS,
+    "gold_zone_balance": sql.GOLD_ZONE_BALANCE,
+    "silver_trip_details": sql.SILVER_TRIP_DETAILS,
+    "route_amount_outliers": sql.ROUTE_AMOUNT_OUTLIERS,
+    "value_drift_by_month": sql.VALUE_DRIFT_BY_MONTH,
+    "revenue_restatements": sql.REVENUE_RESTATEMENTS,
+    "unexplained_totals": sql.UNEXPLAINED_TOTALS,
 }
 RULE_NAMES = list(sql.RULE_CONDITIONS)
 

@@ -25,8 +25,8 @@ from tripweave.config import (
     SOURCE_FILE,
     Thresholds,
 )
-from tripweave.operators import analyses, audit, curate, profile, rules, standardize
-from tripweave.plans import incremental
+from tripweave.operators import analyses, audit, curate, details, drift, gold, money, profile, rules, standardize
+from tripweave.plans import catalog, incremental, profiles, refresh, storage
 from tripweave.plans.pipeline import CURATED_TABLE, QUARANTINE_TABLE, CurationRun
 from tripweave.plans.published import fresh_run, published_run, scratch_run
 from tripweave.streaming import silver as silver_streams
@@ -418,12 +418,11 @@ def reprocess_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Silver built in two merges: the files landed first, then all later ones at once."""
+    """Silver built by merging one landed file after the other."""
     run = scratch_run(spark, root, "merge")
-    files = run.discovered().select(SOURCE, F.col("file_name").alias(SOURCE_FILE), "file_rank")
     rows = run.unified(SOURCE_FILE)
-    for batch in ("file_rank <= 2", "file_rank > 2"):
-        new = rows.join(files.where(batch), [SOURCE, SOURCE_FILE], "left_semi")
+    for file in run.discovered().orderBy("file_rank", SOURCE).select(SOURCE, "file_name").collect():
+        new = rows.where((F.col(SOURCE) == file[0]) & (F.col(SOURCE_FILE) == file[1]))
         incremental.merge_into_silver(run, new.select(*BUSINESS_KEY))
     return incremental.merged_state(run)
 
@@ -437,7 +436,7 @@ def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
         "bronze_green": run.bronze(run.spec("green")),
         "silver_curated": run.curated(),
         "silver_quarantine": run.quarantine(),
-        "yellow_trips_view": spark.table("yellow_taxi_trips"),
+        "yellow_trips_view": run.yellow_view(),
     }
     row = audit.counts_row(objects)
     return row.select(F.explode(F.array(*[
@@ -445,6 +444,86 @@ def run_all_stages(spark: SparkSession, root: str) -> DataFrame:
     ])).alias("o")).select("o.object", "o.rows")
 
 
+def repair_rejected_times(spark: SparkSession, root: str) -> DataFrame:
+    """Trips that enter or leave silver when lost times are read in further known forms."""
+    run = fresh_run(spark, root, "repair-times")
+    run.run(("bronze", "silver"))
+    refresh.repair_times(run)
+    return refresh.silver_changes(_run(spark, root), run)
+
+
+# ---- details, gold tables, catalog ---------------------------------------------
+
+
+def _stored(rows: DataFrame, path: str, *by: str) -> DataFrame:
+    """``rows`` as the table at ``path``, which they replace."""
+    rows.write.mode("overwrite").partitionBy(*by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def silver_trip_details(spark: SparkSession, root: str) -> DataFrame:
+    run = _run(spark, root)
+    rows = curate.unify([details.with_details(run.raw(s), s) for s in run.specs])
+    found = details.trip_details(rows, run.discovered(), run.rules())
+    table = curate.with_partitions(found).hint("rebalance", PICKUP_YEAR, PICKUP_MONTH)
+    return _stored(table, run.silver_path("trip_details"), PICKUP_YEAR, PICKUP_MONTH).drop(PICKUP_YEAR, PICKUP_MONTH)
+
+
+def _details(spark: SparkSession, root: str) -> DataFrame:
+    """The details table, built where it is missing."""
+    path = _run(spark, root).silver_path("trip_details")
+    return spark.read.parquet(path) if storage.exists(spark, f"{path}/_SUCCESS") else silver_trip_details(spark, root)
+
+
+def gold_daily_trips(spark: SparkSession, root: str) -> DataFrame:
+    run = _run(spark, root)
+    first, last = run.thresholds.start.date(), (run.thresholds.end - dt.timedelta(days=1)).date()
+    daily = gold.daily_trips(run.curated(), [s.taxi_type for s in run.specs], first, last)
+    return _stored(daily, run.gold_path("daily_trips"))
+
+
+def gold_zone_balance(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(gold.zone_balance(_details(spark, root)), _run(spark, root).gold_path("zone_balance"))
+
+
+def route_amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return money.route_outliers(_details(spark, root))
+
+
+def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the run's tables by name and describe them as another session reads them."""
+    objects = catalog.publish(_run(spark, root))
+    return catalog.data_dictionary(spark.newSession(), objects)
+
+
+# ---- watching sources ------------------------------------------------------------
+
+
+def value_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How far amounts, passenger counts and durations of each source moved from month to month."""
+    run = _run(spark, root)
+    counts = drift.value_counts(run.staged_labels(), run.thresholds.start, run.thresholds.end)
+    return drift.largest_distances(_stored(counts, run.silver_path("value_counts")))
+
+
+def unexplained_totals(spark: SparkSession, root: str) -> DataFrame:
+    run = _plan(spark, root)
+    return curate.unify([money.unexplained_totals(run.raw(s), s) for s in run.specs])
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    run = _run(spark, root)
+    labelled = rules.label(run.unified(SOURCE_FILE), run.rules())
+    return money.revenue_restatements(labelled.where(F.col("dq_status") == "PASS"), run.discovered())
+
+
+def file_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles and distinct trips of each landed file and all before it, from stored profiles."""
+    run = _run(spark, root)
+    profiles.refresh_profiles(run)
+    return profiles.up_to_each_file(run)
+
+
 # ---- streaming -----------------------------------------------------------------
 
 

@@ -564,3 +564,179 @@ FROM d GROUP BY 1, 2, 3
 BRONZE_ROWS_PER_FILE = PIPELINE + """
 SELECT taxi_type, _source_file, count(*) AS rows FROM bronze GROUP BY 1, 2
 """
+
+
+def exact_total(amount: str, over: str = "") -> str:
+    """SQL of the exact sum of amounts: 0 without any, NaN with a NaN among them."""
+    cents = f"CASE WHEN isfinite({amount}) THEN CAST(round({amount} * 100) AS HUGEINT) END"
+    return f"CASE WHEN bool_or(isnan({amount})) {over} THEN 'NaN'::DOUBLE ELSE coalesce(sum({cents}) {over}, 0) / 100.0 END"
+
+
+GOLD_DAILY_TRIPS = _with(f"""
+, calendar AS (
+    SELECT taxi_type, CAST(d AS DATE) AS pickup_date
+    FROM source_config, generate_series(DATE '2023-01-01', DATE '2023-05-31', INTERVAL 1 DAY) t(d)
+)
+SELECT c.taxi_type, c.pickup_date,
+    (SELECT count(*) FROM curated t WHERE t.taxi_type = c.taxi_type AND CAST(pickup_datetime AS DATE) = c.pickup_date) AS trips,
+    (SELECT {exact_total('total_amount')} FROM curated t
+     WHERE t.taxi_type = c.taxi_type AND CAST(pickup_datetime AS DATE) = c.pickup_date) AS revenue,
+    (SELECT {exact_total('total_amount')} FROM curated t
+     WHERE t.taxi_type = c.taxi_type AND CAST(pickup_datetime AS DATE) BETWEEN c.pickup_date - 6 AND c.pickup_date) AS revenue_7d,
+    CASE WHEN c.pickup_date >= DATE '2023-01-08' THEN (SELECT count(*) FROM curated t
+     WHERE t.taxi_type = c.taxi_type AND CAST(pickup_datetime AS DATE) = c.pickup_date - 7) END AS trips_week_before
+FROM calendar c
+""")
+
+VALUE_DRIFT_BY_MONTH = _with("""
+, vals AS (
+    SELECT taxi_type, CAST(month(pickup_datetime) AS INTEGER) AS m, u.measure, u.v
+    FROM dedup, LATERAL (VALUES ('total_amount', total_amount), ('passenger_count', CAST(passenger_count AS DOUBLE)),
+        ('duration_seconds', CAST(epoch_us(dropoff_datetime) - epoch_us(pickup_datetime) AS DOUBLE))) u(measure, v)
+    WHERE pickup_datetime >= TIMESTAMP '2023-01-01' AND pickup_datetime < TIMESTAMP '2023-06-01' AND u.v IS NOT NULL AND NOT isnan(u.v)
+),
+pair AS (
+    SELECT taxi_type, measure, m, v, 1 AS now FROM vals UNION ALL SELECT taxi_type, measure, m + 1, v, 0 FROM vals
+),
+run AS (
+    SELECT taxi_type, measure, m,
+        sum(now) OVER upto / sum(now) OVER whole AS f_now, sum(1 - now) OVER upto / sum(1 - now) OVER whole AS f_before,
+        sum(now) OVER whole AS n_now, sum(1 - now) OVER whole AS n_before
+    FROM pair
+    WINDOW whole AS (PARTITION BY taxi_type, measure, m),
+        upto AS (PARTITION BY taxi_type, measure, m ORDER BY v RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT taxi_type, measure, '2023-0' || m AS month, any_value(n_now), any_value(n_before), max(abs(f_now - f_before))
+FROM run WHERE n_now > 0 AND n_before > 0 GROUP BY ALL
+""")
+
+
+def _charges(*names: str) -> str:
+    return " + ".join(f"coalesce({n}, 0)" for n in names)
+
+
+_COMMON_CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge")
+UNEXPLAINED_TOTALS = _with(f"""
+, charged AS (
+    SELECT 'yellow' AS taxi_type, landing_path, total_amount, {_charges(*_COMMON_CHARGES, 'airport_fee')} AS charges_sum FROM y_raw
+    UNION ALL
+    SELECT 'green', landing_path, total_amount, {_charges(*_COMMON_CHARGES, 'ehail_fee')} FROM g_raw
+)
+SELECT *, total_amount - charges_sum AS difference FROM charged WHERE abs(total_amount - charges_sum) > 0.005
+""")
+
+DETAIL_COLUMNS = ("PULocationID", "DOLocationID", "trip_distance", "RatecodeID", "store_and_fwd_flag", "payment_type", "fare_amount",
+                  "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee")
+_WHOLE = "CASE WHEN isfinite(CAST({0} AS DOUBLE)) THEN TRY_CAST(trunc(CAST({0} AS DOUBLE)) AS INTEGER) END AS {0}"
+
+
+def _details_of(source: str, pickup: str, dropoff: str, airport_fee: str) -> str:
+    listed = ", ".join(_WHOLE.format(c) if c in ("RatecodeID", "payment_type") else f"{airport_fee} AS {c}" if c == "airport_fee" else c
+                       for c in DETAIL_COLUMNS)
+    return f"""SELECT '{source}' AS taxi_type, TRY_CAST(VendorID AS INTEGER) AS VendorID, {pickup} AS pickup_datetime, {dropoff} AS dropoff_datetime,
+        {_WHOLE.format('passenger_count')}, CAST(total_amount AS DOUBLE) AS total_amount, landing_path, {listed} FROM {source[0]}_raw"""
+
+
+def _time(text: str) -> str:
+    return f"CASE WHEN regexp_matches({text}, '{TS_TEXT}') THEN TRY_CAST(replace({text}, 'T', ' ') AS TIMESTAMP) END"
+
+
+TRIP_DETAILS = PIPELINE + f"""
+, detailed AS (
+    {_details_of('yellow', 'tpep_pickup_datetime', 'tpep_dropoff_datetime', 'airport_fee')}
+    UNION ALL
+    {_details_of('green', _time('pu_txt'), _time('do_txt'), 'NULL')}
+),
+ranked AS (
+    SELECT d.*, row_number() OVER (PARTITION BY {KEY} ORDER BY l.modified_at DESC, l.path DESC,
+        {', '.join(f'd.{c} DESC NULLS LAST' for c in DETAIL_COLUMNS)}) AS place
+    FROM detailed d JOIN landing_files l ON l.path = d.landing_path
+),
+details AS (
+    SELECT {KEY}, {', '.join(DETAIL_COLUMNS)}, regexp_extract(landing_path, '[^/]*$') AS _source_file
+    FROM ranked r WHERE place = 1 AND EXISTS (SELECT 1 FROM curated c WHERE {' AND '.join(f'c.{k} IS NOT DISTINCT FROM r.{k}' for k in KEY.split(', '))})
+)
+"""
+SILVER_TRIP_DETAILS = TRIP_DETAILS + "SELECT * FROM details"
+
+GOLD_ZONE_BALANCE = TRIP_DETAILS + """
+, moves AS (
+    SELECT taxi_type, PULocationID AS zone_id, date_trunc('hour', pickup_datetime) AS hour_start, 1 AS leaves FROM details
+    UNION ALL SELECT taxi_type, DOLocationID, date_trunc('hour', dropoff_datetime), 0 FROM details
+)
+SELECT taxi_type, zone_id, hour_start, sum(leaves) AS departures, sum(1 - leaves) AS arrivals,
+    sum(sum(1 - 2 * leaves)) OVER (PARTITION BY taxi_type, zone_id ORDER BY hour_start) AS balance
+FROM moves GROUP BY taxi_type, zone_id, hour_start
+"""
+
+ROUTE_AMOUNT_OUTLIERS = TRIP_DETAILS + f"""
+, routes AS (
+    SELECT *, count(*) OVER route AS route_trips, median(total_amount) OVER route AS route_median
+    FROM details WHERE NOT isnan(total_amount) WINDOW route AS (PARTITION BY taxi_type, PULocationID, DOLocationID)
+)
+SELECT {KEY}, PULocationID, DOLocationID, route_trips, route_median FROM routes WHERE total_amount > 5 * route_median
+"""
+
+REVENUE_RESTATEMENTS = _with(f"""
+, landed AS (
+    SELECT c.*, l.path, l.modified_at,
+        row_number() OVER (PARTITION BY {', '.join(f'c.{k}' for k in KEY.split(', '))} ORDER BY l.modified_at, l.path) AS place
+    FROM curated c
+    JOIN bronze b ON {' AND '.join(f'b.{k} IS NOT DISTINCT FROM c.{k}' for k in KEY.split(', '))}
+    JOIN landing_files l ON l.path = b.landing_path
+),
+added AS (
+    SELECT path, modified_at, taxi_type, pickup_year, pickup_month, count(*) AS trips_added,
+        bool_or(isnan(total_amount)) AS odd, sum(CASE WHEN isfinite(total_amount) THEN CAST(round(total_amount * 100) AS HUGEINT) END) AS cents
+    FROM landed WHERE place = 1 GROUP BY ALL
+)
+SELECT path, modified_at AS landed_at, taxi_type, pickup_year, pickup_month, trips_added,
+    CASE WHEN bool_or(odd) OVER earlier THEN 'NaN'::DOUBLE ELSE coalesce(sum(cents) OVER earlier, 0) / 100.0 END AS revenue_before,
+    CASE WHEN bool_or(odd) OVER so_far THEN 'NaN'::DOUBLE ELSE sum(cents) OVER so_far / 100.0 END AS revenue_after
+FROM added
+WINDOW so_far AS (PARTITION BY taxi_type, pickup_year, pickup_month ORDER BY modified_at, path ROWS UNBOUNDED PRECEDING),
+    earlier AS (PARTITION BY taxi_type, pickup_year, pickup_month ORDER BY modified_at, path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+""")
+
+_KNOWN_FORM = """regexp_replace(regexp_replace({0}, '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}}) ([0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})$', '\\3-\\1-\\2 \\4'),
+        '^([0-9]{{4}}-.*[0-9]) E[SD]T$', '\\1')"""
+# The whole job again, with green times in the further known forms.
+_REPAIRED = PIPELINE.replace("AS pu_txt", "AS pu_raw").replace("AS do_txt", "AS do_raw").replace(
+    "FROM g_raw", f"FROM (SELECT *, {_KNOWN_FORM.format('pu_raw')} AS pu_txt, {_KNOWN_FORM.format('do_raw')} AS do_txt FROM g_raw)")
+REPAIR_REJECTED_TIMES = f"""
+WITH before AS ({PIPELINE} SELECT {KEY}, dq_status, CASE WHEN dq_status = 'FAIL' THEN array_to_string(dq_failures, ',') END AS dq_failures FROM lab),
+after AS ({_REPAIRED} SELECT {KEY}, dq_status, CASE WHEN dq_status = 'FAIL' THEN array_to_string(dq_failures, ',') END AS dq_failures FROM lab)
+SELECT {KEY}, 'removed' AS change, dq_status, dq_failures FROM (FROM before EXCEPT FROM after)
+UNION ALL
+SELECT {KEY}, 'added', dq_status, dq_failures FROM (FROM after EXCEPT FROM before)
+"""
+
+_TRIP_TYPES = (("VendorID", "int"), ("passenger_count", "int"), ("total_amount", "double"))
+_KEY_TYPES = (("VendorID", "int"), ("pickup_datetime", "timestamp"), ("dropoff_datetime", "timestamp"),
+              ("passenger_count", "int"), ("total_amount", "double"), ("taxi_type", "string"))
+
+
+def _described(schema: str, name: str, kind: str, rows: str, columns: tuple) -> str:
+    """SQL of the data dictionary of one object."""
+    return " UNION ALL ".join(
+        f"SELECT '{schema}' AS schema_name, '{name}' AS object_name, '{kind}' AS object_type, {i} AS position, '{c}' AS column_name, "
+        f"'{t}' AS data_type, count(*) AS row_count, count(*) - count({c}) AS null_count FROM ({rows})"
+        for i, (c, t) in enumerate(columns, 1))
+
+
+def _bronze_described(source: str, prefix: str) -> str:
+    times = ((f"{prefix}_pickup_datetime", "timestamp"), (f"{prefix}_dropoff_datetime", "timestamp"))
+    rows = (f"SELECT *, pickup_datetime AS {prefix}_pickup_datetime, dropoff_datetime AS {prefix}_dropoff_datetime, now() AS _ingestion_ts "
+            f"FROM bronze WHERE taxi_type = '{source}'")
+    return _described("bronze", f"{source}_taxi_trips", "table", rows, (*_TRIP_TYPES, *times, ("_source_file", "string"), ("_ingestion_ts", "timestamp")))
+
+
+PUBLISH_CATALOG = _with(" UNION ALL ".join((
+    _bronze_described("yellow", "tpep"), _bronze_described("green", "lpep"),
+    _described("silver", "taxi_trips", "table", "FROM curated", (*_KEY_TYPES, ("pickup_year", "int"), ("pickup_month", "int"))),
+    _described("silver", "taxi_trips_quarantine", "table", "SELECT *, now() AS _quarantined_at FROM quarantine",
+               (*_KEY_TYPES, ("dq_failures", "string"), ("dq_status", "string"), ("_quarantined_at", "timestamp"))),
+    _described("silver", "yellow_taxi_trips", "view",
+               "SELECT *, pickup_datetime AS tpep_pickup_datetime, dropoff_datetime AS tpep_dropoff_datetime FROM curated WHERE taxi_type = 'yellow'",
+               (*_TRIP_TYPES, ("tpep_pickup_datetime", "timestamp"), ("tpep_dropoff_datetime", "timestamp"))),
+)))
