@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripweave.llm.components import components
+from tripweave.llm.groups import by_group, roots
 from tripweave.llm.staging import staged
 from tripweave.llm.text import filled, let, plain_words, window_hashes
 
@@ -95,7 +96,7 @@ def next_paths(paths: np.ndarray, sketches: np.ndarray) -> np.ndarray:
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each set its node, size, sketch and first buckets of all runs."""
-    roots = np.arange(1, RUNS + 1, dtype=np.uint64)
+    starts = np.arange(1, RUNS + 1, dtype=np.uint64)
     for batch in batches:
         sets = batch.column(1)
         values, offsets = sets.values.to_numpy(), sets.offsets.to_numpy()
@@ -108,7 +109,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low = minimum_hashes(part)
             nodes.append(xxhash.xxh3_64_intdigest(part.tobytes()) - 2**63)
             sketches.append(low.astype(np.uint16).tobytes())
-            paths.append(next_paths(roots, np.tile(low, (RUNS, 1))).ravel().view(np.int64))
+            paths.append(next_paths(starts, np.tile(low, (RUNS, 1))).ravel().view(np.int64))
         yield pa.record_batch(
             [batch.column(0), pa.array(nodes, pa.int64()), pa.array(np.diff(offsets), pa.int32()), pa.array(sketches, pa.binary()), pa.array(paths, pa.list_(pa.int64()))],
             ["at", "node", "size", "sketch", "paths"],
@@ -125,46 +126,13 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(found.ravel().view(np.int64)), twice("node"), twice("members")], ["path", "node", "parent"])
 
 
-def _by_group(compare: Callable[[pa.Table], pa.RecordBatch]) -> Callable:
-    """Apply ``compare`` to each run of rows with equal ``part``, which come sorted."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            keys = batch.column("part").to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-            for start, end in zip(edges, edges[1:], strict=False):
-                if held and held[0].column("part")[0].as_py() != keys[start]:
-                    yield compare(pa.Table.from_batches(held))
-                    held = []
-                held.append(batch.slice(start, end - start))
-        if held:
-            yield compare(pa.Table.from_batches(held))
-
-    return run
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first member of each member's component, from a matrix of links."""
-    near = linked | np.eye(len(linked), dtype=bool)
-    root = np.arange(len(linked))
-    while True:
-        new = np.where(near, root, len(root)).min(axis=1)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _alike(table: pa.Table) -> pa.RecordBatch:
     """Link the members of a bucket whose sketches are similar, as a star per component."""
     nodes = table["node"].to_numpy()
     sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint16).reshape(-1, POSITIONS)
     need = int(SKETCH_SIMILARITY * POSITIONS)
     linked = np.stack([(sketches == one).sum(axis=1) >= need for one in sketches])
-    root = _roots(linked)
+    root = roots(linked)
     far = root != np.arange(len(root))
     return pa.record_batch([pa.array(nodes[far]), pa.array(nodes[root[far]])], ["u", "v"])
 
@@ -197,7 +165,7 @@ def _links(table: pa.Table) -> pa.RecordBatch:
     np.fill_diagonal(linked, False)
     if block[0] != other[0]:  # pairs within a block are compared in a part of their own
         linked &= block[:, None] != block[None, :]
-    return pa.record_batch([pa.array(nodes), pa.array(nodes[_roots(linked)]), pa.array(linked.sum(axis=1).astype(np.int64))], ["u", "v", "links"])
+    return pa.record_batch([pa.array(nodes), pa.array(nodes[roots(linked)]), pa.array(linked.sum(axis=1).astype(np.int64))], ["u", "v", "links"])
 
 
 def _parts(members: DataFrame, key: str, blocks: Column) -> DataFrame:
@@ -209,7 +177,7 @@ def _parts(members: DataFrame, key: str, blocks: Column) -> DataFrame:
 
 
 def _compared(parts: DataFrame, compare: Callable, schema: str) -> DataFrame:
-    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(_by_group(compare), schema)
+    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(by_group(compare), schema)
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripweave.llm import bpe, decontaminate, jaccard_join, language_id, license_scan, line_dedup, quality, secret_scan, shards, warc
+from tripweave.llm import bpe, cap_filters, decontaminate, jaccard_join, language_id, license_scan, line_dedup, quality, secret_scan, shards, warc
 from tripweave.llm.staging import staged
 from tripweave.llm.text import filled
 from tripweave.plans.storage import fresh_dir, shared_root
@@ -117,3 +117,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per licence text found in a document, with its place and score."""
     found = license_scan.scanned(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", F.inline("licenses"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector the number of others that it is similar to, and whether it stands for all that these links reach."""
+    found = cap_filters.linked(_table(spark, folder, "embeddings"))
+    return found.select("row.vec_id", "n_links", "component_id", F.col("first").alias("kept"))
