@@ -7,7 +7,7 @@ code of its own, and every combination of block codes is a direction. So million
 directions need only a few thousand scores per vector, and the ones a vector exceeds are
 listed by adding up block scores, dropping combinations that can't reach the height.
 
-The height follows from the number of vectors, so a cap takes a few unrelated vectors
+The height follows from the number of vectors, so a cap rarely takes two unrelated vectors,
 whatever the size of the table, and the number of directions from the recall wanted for a
 pair just at the threshold. Directions of one code share blocks, so a pair may miss many of them
 together; the directions are therefore dealt to several codes, each with a rotation of its own. Vectors that share a filter are compared; what they link forms
@@ -43,8 +43,8 @@ COSINE = 0.9
 RECALL = 0.9999
 #: Independent codes. With 16 of them, 98 % of the pairs just at the threshold share a filter.
 CODES = 16
-#: Unrelated vectors that a cap takes on average.
-CAP_SIZE = 2.0
+#: Unrelated vectors that a cap takes on average: far fewer than one, so that few are compared in vain.
+CAP_SIZE = 0.25
 #: Most codes in a block; more directions than their pairs take a third block.
 BLOCK_CODES = 4096
 #: Members that are compared with each other in one go.
@@ -102,16 +102,22 @@ def exceeded(units: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([rows for rows, _ in found]), np.concatenate([number * CODES + k for k, (_, number) in enumerate(found)])
 
 
+def _units(table: pa.Table | pa.RecordBatch, places: np.ndarray | None = None) -> np.ndarray:
+    """The vectors of some rows, all of one length, at length 1 and in double precision."""
+    vectors, norms = table["vec"], table["norm"].to_numpy()
+    places = range(len(table)) if places is None else places
+    return np.stack([vectors[int(i)].values.to_numpy().astype(np.float64) / norms[i] for i in places])
+
+
 def _filtered(count: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 64):
                 part = batch.slice(start, 64)
-                units, nodes = part.column("unit"), part.column("node").to_numpy()
-                lengths = np.diff(units.offsets.to_numpy())
+                nodes, lengths = part["node"].to_numpy(), np.diff(part["vec"].offsets.to_numpy())
                 for dims in np.unique(lengths):
                     own = np.flatnonzero(lengths == dims)
-                    rows, number = exceeded(np.stack([units[int(i)].values.to_numpy() for i in own]), count)
+                    rows, number = exceeded(_units(part, own), count)
                     yield pa.record_batch([pa.array(number * 8192 + dims % 8192), pa.array(nodes[own][rows])], ["part_of", "node"])
 
     return run
@@ -120,7 +126,7 @@ def _filtered(count: int):
 def _linked(table: pa.Table) -> pa.RecordBatch:
     """Compare the members of a part: how many vectors each one links to there, and its component."""
     node, copies, block, low, high = (table[c].to_numpy() for c in ("node", "copies", "block", "low", "high"))
-    units = np.stack([u.values.to_numpy() for u in table["unit"]])
+    units = _units(table)
     near = units @ units.T >= COSINE
     np.fill_diagonal(near, False)
     if low[0] != high[0]:  # pairs within a block have a part of their own
@@ -128,37 +134,51 @@ def _linked(table: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([pa.array(node), pa.array(node[roots(near)]), pa.array(near @ copies)], ["u", "v", "links"])
 
 
-def _links(members: DataFrame, dims: int) -> DataFrame:
-    """Links between vectors with equal ``part_of``: ``u``, ``links`` (vectors that u links to), and some linked ``v``.
+PART = ("part_of", "low", "high")
 
-    ``members`` has part_of, node, copies and unit. A node may get several rows, whose links add up.
-    """
-    sizes = members.groupBy("part_of").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    level = staged(members.join(sizes, "part_of"), "members")
-    means = level.where(F.col("n") > MEMBERS).groupBy("part_of").agg(F.array(*[F.sum(F.get("unit", F.lit(i))) for i in range(dims)]).alias("mean"))
-    means = staged(means, "means")
+
+def _large_groups(level: DataFrame, dims: int) -> tuple[DataFrame, DataFrame]:
+    """Deal groups of more than ``MEMBERS`` to parts; also returns the links that need no comparison."""
+    unit = lambda i: F.get("vec", F.lit(i)) / F.col("norm")
+    means = staged(level.groupBy("part_of").agg(F.array(*[F.coalesce(F.sum(unit(i)), F.lit(0.0)) for i in range(dims)]).alias("mean")), "means")
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda s, x: s + x)
     half = math.cos(math.acos(COSINE) / 2) + 1e-9
-    core = F.coalesce(dot("unit", "mean") >= half * F.sqrt(dot("mean", "mean")), F.lit(False))
-    level = staged(level.join(means, "part_of", "left").withColumn("core", core).drop("mean"), "cores")
+    core = dot("vec", "mean") >= half * F.col("norm") * F.sqrt(dot("mean", "mean"))
+    level = staged(level.join(means, "part_of").withColumn("core", core).drop("mean"), "cores")
 
+    blocks = lambda chosen: F.ceil(F.count_if(chosen) * 2 / MEMBERS).cast("int")
     counts = level.groupBy("part_of").agg(
-        F.count_if("core").alias("cores"), F.count_if(~F.col("core")).alias("others"),
+        blocks(F.col("core")).alias("core_blocks"), blocks(~F.col("core")).alias("other_blocks"),
         F.sum(F.when(F.col("core"), F.col("copies"))).alias("weight"), F.min(F.when(F.col("core"), F.col("node"))).alias("hub"))
-    blocks = lambda name: F.ceil(F.col(name) * 2 / MEMBERS).cast("int")
-    # A group that fits into one part is one block.
-    others = F.when(F.col("n") <= MEMBERS, 1).otherwise(blocks("others"))
-    placed = level.join(staged(counts, "counts"), "part_of").withColumns({"other_blocks": others, "core_blocks": blocks("cores")})
+    placed = level.join(staged(counts, "counts"), "part_of")
     spread = lambda among: F.pmod(F.xxhash64("node", "part_of"), F.greatest(among, F.lit(1))).cast("int")
     block = F.when(F.col("core"), F.col("other_blocks") + spread(F.col("core_blocks"))).otherwise(spread(F.col("other_blocks")))
     # Blocks of the core come last; they meet the others, but not each other.
     meets = F.when(F.col("core"), F.col("other_blocks")).otherwise(F.col("other_blocks") + F.col("core_blocks"))
     sent = placed.withColumn("block", block).where(meets > 0).withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
-    sent = sent.select("part_of", "node", "copies", "unit", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    key = ("part_of", "low", "high")
-    compared = sent.repartition(*key).sortWithinPartitions(*key).mapInArrow(by_group(_linked, *key), "u long, v long, links long")
+    parts = sent.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     sure = placed.where("core").select(F.col("node").alias("u"), F.col("hub").alias("v"), (F.col("weight") - F.col("copies")).alias("links"))
-    return compared.union(sure)
+    return parts, sure
+
+
+def _links(members: DataFrame, nodes: DataFrame, dims: int) -> DataFrame:
+    """Links between vectors with equal ``part_of``: ``u``, ``links`` (vectors that u links to), and some linked ``v``.
+
+    ``members`` has part_of and node. A node may get several rows, whose links add up. Vectors
+    are fetched only for groups of at least two.
+    """
+    sizes = members.groupBy("part_of").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sized = staged(members.join(sizes, "part_of"), "members")
+    full = lambda rows: rows.join(nodes.select("node", "copies", "vec", "norm"), "node")
+    only = F.lit(0)
+    parts = full(sized.where(F.col("n") <= MEMBERS)).withColumns({"block": only, "low": only, "high": only})
+    large, sure = sized.where(F.col("n") > MEMBERS), None
+    if not large.isEmpty():
+        dealt, sure = _large_groups(staged(full(large), "large"), dims)
+        parts = parts.select(*PART, "block", "node", "copies", "vec", "norm").union(dealt.select(*PART, "block", "node", "copies", "vec", "norm"))
+    compared = parts.select(*PART, "block", "node", "copies", "vec", "norm").repartition(*PART).sortWithinPartitions(*PART).mapInArrow(
+        by_group(_linked, *PART), "u long, v long, links long")
+    return compared.union(sure) if sure else compared
 
 
 def _usable(vector: Column) -> Column:
@@ -166,12 +186,10 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, number) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _unit(vector: Column) -> Column:
-    # Scaled by the largest component first, so that no square leaves the range of a double.
-    large = F.array_max(F.transform(vector, F.abs))
-    scaled = F.transform(vector, lambda x: x / large)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
-    return F.transform(F.arrays_zip(scaled.alias("x"), F.array_repeat(length, F.size(vector)).alias("l")), lambda z: z["x"] / z["l"])
+def _norm(vector: Column) -> Column:
+    # Scaled by the largest component, so that no square leaves the range of a double.
+    large = F.array_max(F.transform(vector, F.abs)).cast("double")
+    return large * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + (x / large) * (x / large)))
 
 
 def linked(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -181,21 +199,19 @@ def linked(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embeddi
     ``COSINE``), ``component_id`` (the smallest id that links reach, its own included), and
     ``first`` (whether this row stands for its component).
     """
-    vector = F.col(f"row.`{embedding}`").cast("array<double>")
+    vector = F.col(f"row.`{embedding}`")
     rows = vectors.select(F.struct(*[F.col(f"`{c}`") for c in vectors.columns]).alias("row"), F.monotonically_increasing_id().alias("at"))
     # Equal vectors have equal hashes; 128 bits tell all others apart.
     rows = rows.withColumn("same", F.when(_usable(vector), F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))))
     rows = staged(rows, "vectors")
     copies = rows.where("same IS NOT NULL").groupBy("same").agg(F.min("at").alias("node"), F.count(F.lit(1)).alias("copies"))
-    nodes = staged(copies.join(rows.select(F.col("at").alias("node"), _unit(vector).alias("unit")), "node"), "units")
-    count, dims = nodes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("unit")), F.lit(0))).first()
-
-    filters = staged(nodes.select("node", "unit").mapInArrow(_filtered(2 ** math.ceil(math.log2(count + 1))), "part_of long, node long"), "filters")
-    shared = filters.groupBy("part_of").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part_of")
-    full = nodes.select("node", "copies", "unit")
-    edges = _links(filters.join(shared, "part_of").join(full, "node"), dims).select("u", "v")
-    groups = staged(components(edges), "groups")
-    links = _links(full.join(groups.withColumnRenamed("root", "part_of"), "node"), dims)
+    nodes = staged(copies.join(rows.where("same IS NOT NULL").select(F.col("at").alias("node"), vector.alias("vec"), _norm(vector).alias("norm")), "node"), "nodes")
+    count, dims = nodes.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vec")), F.lit(0))).first()
+
+    capacity = 2 ** math.ceil(math.log2(count + 1))  # tables of about the same size share their codes
+    filters = staged(nodes.select("node", "vec", "norm").mapInArrow(_filtered(capacity), "part_of long, node long"), "filters")
+    groups = staged(components(_links(filters, nodes, dims).select("u", "v")), "groups")
+    links = _links(groups.select(F.col("root").alias("part_of"), "node"), nodes, dims)
     counted = links.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
 
     found = nodes.select("same", "node", "copies").join(groups, "node", "left").join(counted, "node", "left").select(
