@@ -12,8 +12,8 @@ The comparison by sketch only groups nodes that may be similar. Within a group,
 every pair is then compared by its full shingle sets, in blocks of bounded size,
 and each pair in one block only, so links are counted exactly and never listed.
 
-Defined results for odd input: texts of one to four words are one shingle; null and
-blank texts are copies of each other; repeated rows are copies like any other, also
+Defined results for odd input: texts of one to four words are one shingle, and so are texts
+of symbols without any word, which are only similar if equal; null and blank texts are copies of each other; repeated rows are copies like any other, also
 with equal or null ids; an empty table gives an empty result.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tripweave.llm.components import components
 from tripweave.llm.groups import by_group, roots
 from tripweave.llm.staging import staged
-from tripweave.llm.text import filled, let, plain_words, window_hashes
+from tripweave.llm.text import WHITE, filled, let, plain_words, window_hashes
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -62,10 +62,16 @@ RUNS = runs_for(TARGET_RECALL, SIMILARITY)
 _FACTORS = np.random.default_rng(1).integers(0, 2**32, (2, POSITIONS), dtype=np.uint32) | np.array([[1], [0]], np.uint32)
 
 
+def _words_or_symbols(text: Column) -> Column:
+    """The words of a text, or all of it as one word if it has symbols only."""
+    symbols = F.btrim(text, F.lit(WHITE))
+    return let(plain_words(text), lambda words: F.when((F.size(words) == 0) & (symbols != ""), F.array(symbols)).otherwise(words))
+
+
 def shingles(text: Column) -> Column:
-    """Distinct hashes of all runs of five words."""
+    """Distinct hashes of all runs of five words; none for a blank text."""
     return let(
-        F.transform(plain_words(text), lambda w: F.xxhash64(w)),
+        F.transform(_words_or_symbols(text), lambda w: F.xxhash64(w)),
         lambda h: F.when(F.size(h).between(1, WORDS - 1), F.array(F.xxhash64(h))).otherwise(F.array_distinct(window_hashes(h, WORDS))),
     )
 
@@ -156,8 +162,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(table: pa.Table) -> pa.RecordBatch:
-    """Count every member's similar partners in this part and name its component there."""
-    nodes, block, other = (table[name].to_numpy() for name in ("node", "block", "other"))
+    """Count the texts that every member is similar to in this part, and name its component there."""
+    nodes, texts, block, other = (table[name].to_numpy() for name in ("node", "texts", "block", "other"))
     sets = [s.values.to_numpy() for s in table["shingles"]]
     size = np.array([len(s) for s in sets])
     both = overlaps(sets)
@@ -165,7 +171,7 @@ def _links(table: pa.Table) -> pa.RecordBatch:
     np.fill_diagonal(linked, False)
     if block[0] != other[0]:  # pairs within a block are compared in a part of their own
         linked &= block[:, None] != block[None, :]
-    return pa.record_batch([pa.array(nodes), pa.array(nodes[roots(linked)]), pa.array(linked.sum(axis=1).astype(np.int64))], ["u", "v", "links"])
+    return pa.record_batch([pa.array(nodes), pa.array(nodes[roots(linked)]), pa.array(linked @ texts)], ["u", "v", "links"])
 
 
 def _parts(members: DataFrame, key: str, blocks: Column) -> DataFrame:
@@ -210,6 +216,10 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     words = filled(f"row.`{text}`")
     sets = rows.select("at", shingles(words).alias("shingles"))
     nodes = staged(sets.mapInArrow(_sketched, "at long, node long, size int, sketch binary, paths array<long>"), "sketches")
+    # Texts that differ only in case or punctuation share a node, but are different texts; blank ones are all alike.
+    own = F.when(F.btrim(words, F.lit(WHITE)) != "", F.xxhash64(words))
+    alike = rows.select("at", own.alias("text_key")).join(nodes.select("at", "node"), "at").select("node", "text_key").distinct()
+    texts = staged(alike.groupBy("node").agg(F.count(F.lit(1)).alias("texts")), "node-texts")
 
     members = _buckets(nodes)
     alone = members.select("node").distinct()
@@ -218,25 +228,26 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     groups = staged(components(_compared(buckets, _alike, "u long, v long")), "groups")
 
     chosen = nodes.join(groups, "node").groupBy("node", "root").agg(F.min("at").alias("at"), F.first("size").alias("size"))
-    chosen = staged(chosen, "chosen")
+    chosen = staged(chosen.join(texts, "node"), "chosen")
     sizes = chosen.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"))
     blocks = F.ceil(F.greatest(2 * F.col("n") / BUCKET, 2 * F.col("total") / BUCKET_SHINGLES))
     # The chosen texts grow with the corpus, so they are never broadcast: small and large corpora get the same join.
     wanted = chosen.join(sizes, "root").hint("merge")
     full = rows.select("at", words.alias("text")).join(wanted, "at").withColumn("shingles", shingles(F.col("text")))
-    parts = _parts(full.select("root", "node", "shingles", "n", "total"), "root", blocks).drop("n", "total")
+    parts = _parts(full.select("root", "node", "texts", "shingles", "n", "total"), "root", blocks).drop("n", "total")
     links = staged(_compared(parts, _links, "u long, v long, links long"), "links")
 
     counted = links.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("n_links"))
-    linked = components(links.select("u", "v")).join(counted, "node")
+    # Small tables are written before large ones are joined to them, so that Spark can split a class with very many members.
+    linked = staged(texts.join(components(links.select("u", "v")).join(counted, "node"), "node", "left"), "linked")
     placed = staged(
         rows.select("at", F.col(f"row.`{doc_id}`").alias("doc_id"))
         .join(nodes.select("at", "node"), "at")
-        .join(linked, "node", "left")
-        .select("at", "doc_id", F.coalesce("root", "node").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")),
+        .join(linked, "node")
+        .select("at", "doc_id", F.coalesce("root", "node").alias("class"), (F.coalesce("n_links", F.lit(0)) + F.col("texts") - 1).alias("n_links")),
         "placed",
     )
-    heads = placed.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at")).alias("head"))
+    heads = staged(placed.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "at")).alias("head")), "heads")
     named = placed.join(heads, "class").select("at", F.col("head.doc_id").alias("class_id"), (F.col("at") == F.col("head.at")).alias("first"), "n_links")
     return rows.join(named, "at")
 
