@@ -9,8 +9,8 @@ that hold the question's own words, whatever their case, count in any case; wind
 with other values only if consistent.
 
 Defined results for odd input: null texts and texts without words have no windows;
-a question of fewer words than a window is one window, found wherever its words
-stand in a row, but not re-parameterised; equal texts are all reported;
+a question of fewer words than a window is found where it is a whole sentence or line
+of the document, but not re-parameterised, since its words in a row may be anything; equal texts are all reported;
 rows with equal ids but other texts are told apart; empty tables give empty results.
 """
 
@@ -108,18 +108,22 @@ def leaks(
     """
     items = staged(question_windows(questions, item_id, item_text), "questions")
     sizes = {r["width"]: r["count"] for r in items.groupBy("width").count().collect()}
+    # Where windows are shuffled, each takes only its own words along; else they are cut out of the text after the join.
+    own_words, carried = F.slice("words", F.col("at") + 1, WIDTH), F.col("words")
     if sum(sizes.values()) <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
+    else:
+        own_words, carried = F.col("words"), own_words.alias("words")
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_key"), filled(f"`{text}`").alias("text"))
     pairs = F.filter(
-        F.zip_with("item_words", F.slice("words", F.col("at") + 1, WIDTH), lambda q, d: F.struct(q.alias("q"), d.alias("d"))),
+        F.zip_with("item_words", own_words, lambda q, d: F.struct(q.alias("q"), d.alias("d"))),
         lambda p: _is_slot(p["q"]),
     )
     runs = [_run("templates", WIDTH), _run("plain", WIDTH), *[_run("plain", w) for w in sorted(sizes) if w < WIDTH]]
     hits = (
         _hashed(rows, ["doc_id", "text_key"])
         .select("*", F.posexplode("plain").alias("at", "word"))
-        .select("doc_id", "text_key", "words", "at", F.explode(F.array(*runs)).alias("hash"))
+        .select("doc_id", "text_key", carried, "at", F.explode(F.array(*runs)).alias("hash"))
         .join(items, "hash")
         .select(
             "doc_id",
@@ -128,6 +132,7 @@ def leaks(
             (F.col("at") - F.col("item_at")).alias("shift"),
             "item_at",
             "item_windows",
+            "width",
             "as_is",
             F.when(F.col("as_is"), F.array().cast("array<struct<q: string, d: string>>")).otherwise(pairs).alias("slots"),
         )
@@ -135,6 +140,7 @@ def leaks(
     plain_at = F.when(F.col("as_is"), F.col("item_at"))
     aligned = hits.groupBy("doc_id", "text_key", "item_id", "shift").agg(
         F.first("item_windows").alias("item_windows"),
+        F.first("width").alias("width"),
         F.collect_set("item_at").alias("all_at"),
         F.collect_set(plain_at).alias("plain_at"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
@@ -146,20 +152,38 @@ def leaks(
         "text_key",
         "item_id",
         "item_windows",
+        "width",
         F.when(consistent, F.col("all_at")).otherwise(F.col("plain_at")).alias("found_at"),
         (consistent & changed).alias("reparameterised"),
     )
     # A window of the question counts once, however often the document repeats it.
     n_windows = F.size(F.array_distinct(F.flatten(F.collect_set("found_at"))))
-    return (
+    found = (
         scored.groupBy("doc_id", "text_key", "item_id")
         .agg(
+            F.first("width").alias("width"),
             n_windows.cast("long").alias("n_windows"),
             (n_windows / F.first("item_windows")).alias("coverage"),
             F.max("reparameterised").alias("reparameterised"),
         )
         .filter(F.col("coverage") >= MIN_COVERAGE)
     )
+    if min(sizes, default=WIDTH) < WIDTH:
+        found = staged(found, "found")
+        short = _whole_sentences(found.filter(F.col("width") < WIDTH), rows, items)
+        found = found.filter(F.col("width") == WIDTH).unionByName(found.join(short, ["text_key", "item_id"], "left_semi"))
+    return found.drop("width")
+
+
+def _sentence(words: Column) -> Column:
+    return F.array_join(F.transform(words, lambda w: F.ltrim(w, F.lit(_NAME))), " ")
+
+
+def _whole_sentences(found: DataFrame, rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Of the short questions found, those that are a whole sentence or line of the text: ``text_key``, ``item_id``."""
+    asked = found.select("text_key", "item_id").distinct().join(items.select("item_id", _sentence(F.col("item_words")).alias("question")), "item_id")
+    sentences = F.transform(F.split("text", r"[.!?;:\r\n]+"), lambda s: _sentence(template_words(s)))
+    return rows.join(asked, "text_key").filter(F.array_contains(sentences, F.col("question"))).select("text_key", "item_id").distinct()
 
 
 def without_leaks(docs: DataFrame, questions: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
