@@ -103,9 +103,11 @@ def learned(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model:
 def best_path(scores: np.ndarray) -> np.ndarray:
     """The labels of all words with the highest sum of scores less the cost of changes."""
     top = int(scores.sum(axis=0).argmax())
-    # If no run of words gains as much in another language as one change costs, the best path never changes.
-    sums = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [top]], axis=0, dtype=float)])
-    if (sums - np.minimum.accumulate(sums, axis=0)).max() < SWITCH:
+    # If no run of words gains as much as one change costs, even with the best other language for
+    # every single word, the best path never changes.
+    gains = np.delete(scores, top, axis=1).max(axis=1, initial=-np.inf) - scores[:, top]
+    sums = np.concatenate([[0.0], np.cumsum(gains, dtype=float)])
+    if scores.shape[1] == 1 or (sums - np.minimum.accumulate(sums)).max() < SWITCH:
         return np.full(len(scores), top)
     value, stays = scores[0].astype(float), np.empty(scores.shape, bool)
     best = np.empty(len(scores), np.int64)
