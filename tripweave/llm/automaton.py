@@ -20,17 +20,17 @@ class _State:
         self.arcs: dict[str, list] = {}  # symbol -> [state, count]
 
 
-def _prefix_tree(strings: list[str]) -> _State:
+def _prefix_tree(strings: list[str], longest: int) -> _State:
     root = _State()
     for string in strings:
         state = root
         state.count += 1
-        for symbol in string:
+        for symbol in string[:longest]:
             arc = state.arcs.setdefault(symbol, [_State(), 0])
             arc[1] += 1
             state = arc[0]
             state.count += 1
-        state.ends += 1
+        state.ends += len(string) <= longest
     return root
 
 
@@ -69,10 +69,14 @@ def _fold(a: _State, b: _State) -> None:
 
 
 class Automaton:
-    """Gives strings a likelihood by their format. ``symbols`` is the size of the alphabet."""
+    """Gives strings a likelihood by their format.
+
+    ``symbols`` is the size of the alphabet. Of strings longer than ``longest`` only the
+    start is learned from, and no end.
+    """
 
-    def __init__(self, strings: list[str], symbols: int, alpha: float = 0.05):
-        root = _prefix_tree(strings)
+    def __init__(self, strings: list[str], symbols: int, alpha: float = 0.05, longest: int = 1 << 30):
+        root = _prefix_tree(strings, longest)
         kept, fringe = [root], deque((root, symbol) for symbol in sorted(root.arcs))
         while fringe:
             parent, symbol = fringe.popleft()

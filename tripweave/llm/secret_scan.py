@@ -35,7 +35,7 @@ _LONG_WORD = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Examples per pattern, and ordinary words, from which automata are learned.
 SAMPLE = 1000
 MIN_EXAMPLES = 20
-#: Symbols of an example that are learned from; longer ones repeat their format.
+#: Symbols of an example that are learned from. One more is kept, which tells that the example goes on.
 LEARNED_LENGTH = 64
 #: Bits per character by which a credential's format must beat the ordinary one.
 MARGIN = 0.75
@@ -78,8 +78,8 @@ def examples(texts: Column) -> Column:
             for text in batch:
                 spans = known_spans(text)
                 rows.append(
-                    [{"kind": KINDS[k], "value": v[:LEARNED_LENGTH]} for _, k, _, v in spans]
-                    + [{"kind": "word", "value": w[:LEARNED_LENGTH]} for _, _, w in _long_words(text, spans)]
+                    [{"kind": KINDS[k], "value": v[: LEARNED_LENGTH + 1]} for _, k, _, v in spans]
+                    + [{"kind": "word", "value": w[: LEARNED_LENGTH + 1]} for _, _, w in _long_words(text, spans)]
                 )
             yield pd.Series(rows)
 
@@ -99,7 +99,7 @@ def learned(docs: DataFrame, text: str = "text") -> dict[str, Automaton]:
         # Where only a few values exist, how often each occurs tells the usual from the odd one.
         most = 1 if len(forms) >= MIN_EXAMPLES else SAMPLE // MIN_EXAMPLES
         found[kind] = [form for form, count in forms for _ in range(min(count, most))]
-    return {kind: Automaton(forms, _SYMBOLS) for kind, forms in found.items() if len(forms) >= MIN_EXAMPLES}
+    return {kind: Automaton(forms, _SYMBOLS, longest=LEARNED_LENGTH) for kind, forms in found.items() if len(forms) >= MIN_EXAMPLES}
 
 
 def margin(word: str, automata: dict[str, Automaton]) -> float:
