@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripweave.llm import bpe, decontaminate, jaccard_join, language_id, license_scan, line_dedup, quality, secret_scan, shards, warc
+from tripweave.llm import bpe, decontaminate, jaccard_join, language_id, license_scan, line_dedup, quality, secret_scan, shards, staging, warc
 from tripweave.llm.automaton import Automaton
 from tripweave.llm.components import components
 from tripweave.llm.lexicon import Lexicon, compiled
@@ -285,3 +285,52 @@ def test_shards_are_uniform_and_exact(spark, monkeypatch):
     assert (np.sum(rows, axis=0) == blocks).all() and [int(r.sum()) for r in rows] == parts.tolist()
     large = [shards.draw(np.random.default_rng(i), 10**10, 10**10, 1000) for i in range(300)]
     assert abs(np.mean(large) - 500) < 5 and 10 < np.std(large) < 22
+
+
+def test_short_questions_count_only_as_whole_sentences(spark, docs):
+    items = spark.createDataFrame([(1, "True?"), (2, "Who painted the Mona Lisa?")], "item_id long, text string")
+    clean = f"It is true that the river was high. {prose(30, 1)}"
+    rows = docs([(1, clean), (2, f"{prose(9, 2)}\nWho painted the Mona Lisa?\n{prose(9, 3)}"), (3, "He who painted the Mona Lisa was old."), (4, f"{prose(9, 4)}. True.")])
+    assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.leaks(rows, items).collect()) == [(2, 2), (4, 1)]
+    assert {r["doc_id"] for r in decontaminate.without_leaks(rows, items).collect()} == {1, 3}
+
+
+def test_texts_of_symbols_and_of_other_case_are_different_texts(docs):
+    plain = prose(30, 41)
+    rows = [(1, "☀ ☀ ☀"), (2, "→ + ="), (3, None), (4, " "), (5, "☀ ☀ ☀"), (6, plain), (7, plain.upper()), (8, plain.replace(" ", ", ")), (9, plain), (10, f"{plain} end")]
+    found = {r["row"]["doc_id"]: (r["class_id"], r["n_links"]) for r in jaccard_join.classes(docs(rows)).collect()}
+    assert found == {1: (1, 0), 2: (2, 0), 3: (3, 0), 4: (3, 0), 5: (1, 0)} | {i: (6, 3) for i in (6, 7, 8, 9, 10)}
+
+
+def test_labels_are_the_best_for_any_scores():
+    for seed in range(2000):
+        scores = np.random.default_rng(seed).normal(0, language_id.SWITCH * (0.2 + seed % 5 / 4), (6, 3))
+        paths = np.array(list(itertools.product(range(3), repeat=6)))
+        values = scores[np.arange(6), paths].sum(axis=1) - language_id.SWITCH * (np.diff(paths) != 0).sum(axis=1)
+        own = language_id.best_path(scores)
+        assert scores[np.arange(6), own].sum() - language_id.SWITCH * (np.diff(own) != 0).sum() == pytest.approx(values.max())
+
+
+def test_cut_examples_have_no_end():
+    cut, whole = (Automaton(["0a" * 40] * 30, 10, longest=n) for n in (10, 100))
+    assert cut.score("0a" * 5) < whole.score("0a" * 40) and max(cut.ends) < -3
+
+
+def test_jobs_remove_their_own_tables_only(spark, docs):
+    kept = staging.staged(docs([(1, "a")]), "kept")
+    with staging.temporary(spark):
+        inner = staging.staged(docs([(2, "b")]), "inner")
+        with staging.temporary(spark):
+            staging.staged(docs([(3, "c")]), "deeper")
+        assert inner.count() == 1
+        path = inner.inputFiles()[0]
+    assert kept.count() == 1 and not os.path.exists(path.removeprefix("file://"))
+
+
+def test_many_questions_are_joined_by_shuffle_with_the_same_result(spark, docs, monkeypatch):
+    question = "A train leaves the old station with 120 people and after 3 stops another 120 people join Maria on board."
+    items = spark.createDataFrame([(1, question), (2, prose(30, 5)), (3, "True?")], "item_id long, text string")
+    rows = docs([(1, question), (2, f"{prose(90, 1)} {question.replace('120', '75')} {prose(90, 2)}"), (3, prose(60, 8))])
+    small = sorted(map(repr, decontaminate.leaks(rows, items).collect()))
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 0)
+    assert sorted(map(repr, decontaminate.leaks(rows, items).collect())) == small and len(small) == 2

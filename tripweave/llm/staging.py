@@ -6,25 +6,35 @@ is lost, and later reads know its true size, so Spark picks join plans from it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripweave.plans.storage import fresh_dir, shared_root
+from tripweave.plans.storage import fresh_dir, remove, shared_root
 
-_made: list[str] = []
+# The folders made for the job that is running; a job inside another has its own.
+_made: ContextVar[list[str]] = ContextVar("made")
 
 
 def staged(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to a new folder below ``spark.checkpoint.dir`` and read it back."""
     spark = frame.sparkSession
     path = fresh_dir(shared_root(spark), f"corpus-{name}")
-    _made.append(path)
+    _made.get([]).append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> None:
-    """Remove the tables staged so far; call it once results that read them are written."""
-    jvm = spark.sparkContext._jvm
-    while _made:
-        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside once it ends; results that read them must be written by then."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            remove(spark, path)
