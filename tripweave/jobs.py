@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tripweave.config import (
     BUSINESS_KEY,
     LANDING_PATH,
-    PICKUP,
     PICKUP_MONTH,
     PICKUP_YEAR,
     SOURCE,

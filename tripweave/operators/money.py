@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripweave.config import (
-    AMOUNT, BUSINESS_KEY, LANDING_PATH, PASS, PICKUP, PICKUP_MONTH, PICKUP_YEAR, SOURCE, SOURCE_FILE, STATUS, SourceSpec,
+    AMOUNT, BUSINESS_KEY, LANDING_PATH, PASS, PICKUP_MONTH, PICKUP_YEAR, SOURCE, SOURCE_FILE, STATUS, SourceSpec,
 )
 from tripweave.functions.columns import amount_total, beyond_exact, cents, in_dollars, non_finite_flag
 from tripweave.operators import curate

@@ -26,7 +26,7 @@ PROFILES = "file_profiles"
 
 def _profiled(rows: DataFrame) -> DataFrame:
     amount = F.when(~F.isnan(AMOUNT), F.col(AMOUNT))
-    # NULLs, NaN and -0.0 must count as in deduplication; text keeps the parts apart.
+    # The hash passes over NULLs, so flags tell in which columns they are.
     trip = F.xxhash64(*[c for key in BUSINESS_KEY for c in (F.col(key), F.col(key).isNull())])
     return rows.groupBy(SOURCE, F.col(SOURCE_FILE).alias("file_name")).agg(
         F.count(amount).alias("amounts"), F.kll_sketch_agg_double(amount, QUANTILE_SKETCH).alias("amount_sketch"),
