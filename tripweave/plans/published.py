@@ -18,12 +18,14 @@ from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
-from tripweave.config import Thresholds
+from tripweave.config import SourceSpec, Thresholds
 from tripweave.plans import storage
 from tripweave.plans.pipeline import CurationRun
 from tripweave.sources.tables import TripInputs
 
 _BUILDS: dict[tuple[int, str, str], CurationRun] = {}
+# Sources as read from a configuration table; reading it takes a Spark job, looking at its file does not.
+_SOURCES: dict[str, list[SourceSpec]] = {}
 
 # The packages whose code decides what the tables hold.
 BUILD_CODE = ("config.py", "functions", "operators", "plans", "sources")
@@ -46,7 +48,10 @@ def code_version() -> str:
 
 
 def build_key(spark: SparkSession, inputs: TripInputs) -> str:
-    specs = inputs.sources(spark)
+    config = inputs.fingerprint(spark, [])
+    if config not in _SOURCES:
+        _SOURCES[config] = inputs.sources(spark)
+    specs = _SOURCES[config]
     text = f"{code_version()}|{Thresholds()}|{specs}|{inputs.fingerprint(spark, specs)}"
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
