@@ -8,7 +8,8 @@ through these identifiers into one nested row.
 Files are written and read by Spark's own text source with CRLF as separator, so
 they can lie in any store Spark reaches and survive lost tasks. A record's content
 is cut by its ``Content-Length``, never by what it contains. Files are compressed
-as one gzip stream each, which makes a file the smallest unit of reading.
+as one gzip stream each, which makes a file the smallest unit of reading. Files
+without compression are read in splits, so their lines are put in order again first.
 
 Defined results for odd input: a null payload is empty; a null id gets the id
 ``urn:capture:`` with nothing after it; captures with equal ids each keep their row;
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripweave.llm.staging import staged
 from tripweave.llm.text import filled
 
 #: Equal payloads of at least this many bytes are stored once.
@@ -53,7 +55,8 @@ def with_originals(pages: DataFrame, page_id: str = "page_id", payload: str = "h
         .filter("copies > 1")
         .drop("copies")
     )
-    joined = rows.join(groups, "digest", "left")
+    # Written first, so that Spark knows its size and can split the rows of a payload that many pages share.
+    joined = rows.join(staged(groups, "originals"), "digest", "left")
     return joined.withColumn("original", F.when(F.col("original") != F.col("page_id"), F.col("original")))
 
 
@@ -171,8 +174,13 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the WARC files at ``path``."""
-    lines = spark.read.option("lineSep", _CRLF).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line"))
-    return lines.mapInArrow(_records, _PARSED)
+    lines = spark.read.option("lineSep", _CRLF).text(path)
+    file, line = F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line")
+    compressed = F.col("_metadata.file_name").endswith(".gz")
+    whole = lines.filter(compressed).select(file, line)
+    split = lines.filter(~compressed).select(file, line, F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"))
+    ordered = split.repartition("file").sortWithinPartitions("file", "start", "at").select("file", "line")
+    return whole.mapInArrow(_records, _PARSED).union(ordered.mapInArrow(_records, _PARSED))
 
 
 def captures(records: DataFrame, carry: list[str] | None = None) -> DataFrame:
