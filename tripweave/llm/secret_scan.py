@@ -35,6 +35,8 @@ _LONG_WORD = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: Examples per pattern, and ordinary words, from which automata are learned.
 SAMPLE = 1000
 MIN_EXAMPLES = 20
+#: Groups of input parts whose examples are ranked on their own before all are.
+RANKING_PARTS = 64
 #: Symbols of an example that are learned from. One more is kept, which tells that the example goes on.
 LEARNED_LENGTH = 64
 #: Bits per character by which a credential's format must beat the ordinary one.
@@ -90,9 +92,12 @@ def learned(docs: DataFrame, text: str = "text") -> dict[str, Automaton]:
     """An automaton per pattern with enough examples, and one of ordinary long words."""
     values = docs.select(F.explode_outer(examples(filled(f"`{text}`"))).alias("x")).groupBy("x.kind", "x.value").count()
     # Distinct examples with the smallest hashes are taken, so the sample depends neither on copies nor on how the table is split.
-    ranked = values.withColumn("order", F.xxhash64("value")).withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy("order", "value")))
+    ranked = values.withColumns({"order": F.xxhash64("value"), "part": F.spark_partition_id() % RANKING_PARTS})
+    # First within parts of the table, so that the task that ranks a kind gets no more rows from a larger table.
+    for keys in (["kind", "part"], ["kind"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("order", "value"))).filter(F.col("rank") <= SAMPLE)
     sample: dict[str, list[tuple[str, int]]] = {}
-    for row in ranked.filter(F.col("rank") <= SAMPLE).filter("kind IS NOT NULL").orderBy("kind", "rank").collect():
+    for row in ranked.filter("kind IS NOT NULL").orderBy("kind", "rank").collect():
         sample.setdefault(row["kind"], []).append((row["value"].translate(_CLASSES), row["count"]))
     found = {}
     for kind, forms in sample.items():
