@@ -47,13 +47,15 @@ def draw(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
 
 def split(rng: np.random.Generator, cells: np.ndarray, sample: int) -> np.ndarray:
     """How many of ``sample`` rows drawn at random fall into each cell."""
-    out, rest = np.zeros_like(cells), int(cells.sum())
-    for i, n in enumerate(cells.tolist()):
-        out[i] = got = draw(rng, n, rest - n, sample)
-        sample, rest = sample - got, rest - n
-        if not sample:
-            break
-    return out
+    rows = int(cells.sum())
+    if len(cells) == 1 or not sample:
+        return np.full_like(cells, sample)
+    if rows < 10**9:
+        return rng.multivariate_hypergeometric(cells, sample, method="marginals")
+    half = len(cells) // 2
+    first = int(cells[:half].sum())
+    left = draw(rng, first, rows - first, sample)
+    return np.concatenate([split(rng, cells[:half], left), split(rng, cells[half:], sample - left)])
 
 
 def matrix_row(parts: np.ndarray, blocks: np.ndarray, part: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
