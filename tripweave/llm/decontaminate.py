@@ -28,6 +28,13 @@ UNITS = (
     "mg", "g", "kg", "ton", "tons", "ounce", "ounces", "pound", "pounds", "ml", "l", "liter", "liters", "litre", "litres",
     "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months",
     "year", "years", "percent", "dollar", "dollars", "euro", "euros", "cent", "cents",
+    "lb", "lbs", "oz", "ft", "yd", "mph", "kph", "kmh", "hr", "hrs", "min", "mins", "sec", "secs", "gallon", "gallons", "acre", "acres",
+)
+#: Numbers written as words. "One" is left out, since it is mostly a pronoun.
+NUMBERS = (
+    "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve", "thirteen", "fourteen",
+    "fifteen", "sixteen", "seventeen", "eighteen", "nineteen", "twenty", "thirty", "forty", "fifty", "sixty", "seventy",
+    "eighty", "ninety", "hundred", "thousand", "million", "billion", "dozen", "twice", "half",
 )
 WIDTH = 8
 #: Plain words a question's window must hold, so that placeholders alone never match.
@@ -47,7 +54,7 @@ def template_words(text: Column) -> Column:
 
 
 def _is_slot(word: Column) -> Column:
-    return (F.ascii(word) == 1) | F.ascii(word).between(48, 57) | word.isin(*UNITS)
+    return (F.ascii(word) == 1) | F.ascii(word).between(48, 57) | word.isin(*UNITS, *NUMBERS)
 
 
 def _template_hash(word: Column) -> Column:
@@ -56,6 +63,7 @@ def _template_hash(word: Column) -> Column:
         F.when(first == 1, F.lit(1).cast("long"))
         .when(first.between(48, 57), F.lit(2).cast("long"))
         .when(word.isin(*UNITS), F.lit(3).cast("long"))
+        .when(word.isin(*NUMBERS), F.lit(2).cast("long"))
         .otherwise(F.xxhash64(word))
     )
 
