@@ -151,14 +151,15 @@ class _Encoder:
             spelled = word.encode()
             lengths.setdefault(len(spelled), []).append((word, spelled))
         for length, group in lengths.items():
-            if len(group) < MATRIX_WORDS or length > MATRIX_BYTES:
-                self.known.update((word, np.array(self.vocabulary.merged(word), "<u4").tobytes()) for word, _ in group)
-                continue
             letters = np.frombuffer(b"".join(s for _, s in group), np.uint8).reshape(-1, length)
             number = self.lexicon.numbers(letters) if self.lexicon else np.full(len(group), -1)
             new = np.flatnonzero(number < 0)
             self.known.update((group[i][0], self.lexicon.output(number[i]).tobytes()) for i in np.flatnonzero(number >= 0).tolist())
-            self.known.update(zip((group[i][0] for i in new.tolist()), self.vocabulary.merged_together(letters[new]), strict=True))
+            missing = [group[i][0] for i in new.tolist()]
+            if len(missing) < MATRIX_WORDS or length > MATRIX_BYTES:
+                self.known.update((word, np.array(self.vocabulary.merged(word), "<u4").tobytes()) for word in missing)
+            else:
+                self.known.update(zip(missing, self.vocabulary.merged_together(letters[new]), strict=True))
 
     def _pieces(self, text: str) -> list[str | bytes]:
         """The words of a text, and the ids of special tokens written out in it."""

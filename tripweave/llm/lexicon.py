@@ -91,6 +91,8 @@ class Lexicon:
         found, row = np.full(len(words), -1, np.int64), np.arange(len(words))
         state, number = np.full(len(words), self.root, np.int64), np.zeros(len(words), np.int64)
         for label in words.T:
+            if not len(row):
+                break
             arc = state << 8 | label[row]
             at = np.minimum(np.searchsorted(self._arcs, arc), len(self._arcs) - 1)
             hit = self._arcs[at] == arc
