@@ -27,6 +27,10 @@ from tripweave.llm.license_texts import LICENSES
 from tripweave.llm.text import filled
 
 MIN_DICE = 0.8
+#: Templates up to this length must have the words of their licence's identifier in common with a passage.
+NOTICE_WORDS = 30
+#: Templates up to this length, such as "MIT License", say nothing inside a sentence; they are found as whole lines only.
+TITLE_WORDS = 3
 _WORD = re.compile(r"\w+(?:\.\w+)*")
 
 
@@ -44,36 +48,45 @@ class Templates:
 
     def __init__(self, licenses: dict[str, list[str]], least: float = MIN_DICE):
         self.least = least
-        self.by_size: dict[int, list[tuple[str, Counter]]] = {}
+        self.by_size: dict[int, list[tuple[str, Counter, set[str]]]] = {}
         self.all: list[tuple[str, Counter]] = []
+        self.named: list[set[str]] = []  # words that tell a short template from those of its neighbours
+        self.every: set[tuple[str, str]] = set()  # bigrams of all templates, titles included
         self.holders: dict[tuple[str, str], list[tuple[int, int]]] = {}  # bigram -> templates and its counts there
         for name in sorted(licenses):
             for text in licenses[name]:
-                pairs = bigrams(words(text))
+                own = words(text)
+                pairs = bigrams(own)
                 size = pairs.total()
-                for pair, n in pairs.items():
-                    if all(pair):
-                        self.holders.setdefault(pair, []).append((len(self.all), n))
-                self.all.append((name, pairs))
+                named = set(words(name)).intersection(own) if len(own) <= NOTICE_WORDS else set()
+                self.every.update(filter(all, pairs))
+                if len(own) > TITLE_WORDS:
+                    for pair, n in pairs.items():
+                        if all(pair):
+                            self.holders.setdefault(pair, []).append((len(self.all), n))
+                    self.all.append((name, pairs))
+                    self.named.append(named)
                 # 2 * min(a, b) / (a + b) >= least bounds the ratio of the sizes.
                 for other in range(int(size * least / (2 - least)), int(size * (2 - least) / least) + 2):
-                    self.by_size.setdefault(other, []).append((name, pairs))
+                    self.by_size.setdefault(other, []).append((name, pairs, named))
         self.pairs = set(self.holders)
 
     def best(self, passage: list[str]) -> tuple[str, float] | None:
         """The licence that a passage's words resemble most, if any."""
         near = self.by_size.get(len(passage) + 1)
-        if not near:
+        # Without a common pair of words, the ends alone never reach the least score.
+        if not near or self.every.isdisjoint(zip(passage, passage[1:], strict=False)):
             return None
         pairs, found = bigrams(passage), None
-        for name, template in near:
+        for name, template, named in near:
+            if not named.issubset(passage):
+                continue
             shared = sum(min(n, pairs[p]) for p, n in template.items() if p in pairs)
             dice = 2 * shared / (len(passage) + 1 + template.total())
             if dice >= self.least and (found is None or dice > found[1]):
                 found = name, dice
         return found
 
-
     def _fewest(self, number: int) -> float:
         """Bigrams of a template that a span must hold, without those of its ends."""
         return self.all[number][1].total() * self.least / (2 - self.least) - 2
@@ -111,7 +124,7 @@ class Templates:
                 _, _, end = best((hits[at], i + 2, i) for i in hits[at:stop])
                 last = bisect_left(hits, end - 1)
                 dice, first, end = best((i, end, i) for i in reversed(hits[at:last]))
-                if dice >= self.least:
+                if dice >= self.least and self.named[number].issubset(text[first:end]):
                     yield first, end, dice
                     at = last
                     continue

@@ -74,6 +74,8 @@ for _id, _name, _versions in (
         _key = f"{_id}-{_version if '.' in _version else _version + '.0'}"
         _notices = LICENSES.setdefault(_key, [])
         _notices.append(f"This work is licensed under the GNU {_name}, version {_version}.")
+        _notices.append(f"GNU {_name} v{_version}")
+        _notices += [f"SPDX-License-Identifier: {_key}{_more}" for _more in ("-only", "-or-later")]
         for _what in ("program", "library"):
             _notices.append(_GNU.format(what=_what, name=_name, version=_version))
 
@@ -90,6 +92,21 @@ for _id, _name in (
             [f"Licensed under CC {_id} {_version}.", f"This work is licensed under a Creative Commons {_name} {_version} {_kind} License."]
         )
 
+for _id, _titles in {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0"],
+    "EPL-1.0": ["Eclipse Public License, Version 1.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0"],
+}.items():
+    LICENSES.setdefault(_id, []).extend(_titles)
+
+for _id in [*LICENSES, "Artistic-1.0-Perl", "BSL-1.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "MPL-1.1", "Zlib"]:
+    LICENSES.setdefault(_id, []).append(f"SPDX-License-Identifier: {_id}")
+
 for _id in (
     *("Apache-2.0", "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0"),
     *("GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0", "Unlicense", "Zlib"),
