@@ -134,6 +134,14 @@ def test_copies_of_questions_with_few_plain_words(spark, docs):
     assert sorted(found) == [(1, 1, 1.0, False), (2, 2, 1.0, False), (3, 3, 1.0, False), (4, 3, 1.0, False)]
 
 
+def test_numbers_in_words_are_parameters(spark, docs):
+    question = "Anna had three red apples in her old basket and gave two of them away to friends"
+    changed = question.replace("three", "five").replace("two", "four")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    [found] = decontaminate.leaks(docs([(1, changed), (2, prose(60, 8))]), items).collect()
+    assert found["doc_id"] == 1 and found["reparameterised"]
+
+
 def test_changed_parameters_may_become_equal(spark, docs):
     question = "Each of the 5 boxes in the old cellar holds some 3 lamps now and how many are there"
     items = spark.createDataFrame([(1, question)], "item_id long, text string")
@@ -176,6 +184,22 @@ def test_licenses_inside_longer_passages():
     assert license_scan.licenses_in(prose(3000, 3), templates) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "name"),
+    [
+        ("This project is licensed under the terms of the BSD license.", None),  # which of them is not said
+        ("MIT License", "MIT"),
+        ("Unlike the MIT License, ours has one more condition.", None),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+        ("GNU Affero General Public License v3", "AGPL-3.0"),
+        ("Eclipse Public License, Version 2.0", "EPL-2.0"),
+    ],
+)
+def test_short_notices(text, name):
+    found = license_scan.licenses_in(text, license_scan.Templates(license_scan.LICENSES))
+    assert [f[0] for f in found] == ([name] if name else [])
+
+
 def test_secrets_by_pattern_and_by_format(docs):
     r = random.Random(3)
     key = lambda n: "".join(r.choice("0123456789abcdef") for _ in range(n))
@@ -231,6 +255,22 @@ def test_warc_round_trip(spark):
             assert bytes(record["block"]).split(b"\r\n\r\n", 1)[1] == payload and record["payload_digest"] == hashlib.sha1(payload).hexdigest()
 
 
+def test_files_without_compression_are_read_across_splits(spark, monkeypatch):
+    pages = spark.range(400).selectExpr("id AS page_id", "NULL AS url", "repeat(concat('line ', id, '\\r\\n'), 100 + id % 7) AS html")
+    packed, plain = (fresh_dir(shared_root(spark), "warc-plain") for _ in range(2))
+    warc.write_captures(warc.with_originals(pages), packed, "2024-01-01T00:00:00Z")
+    spark.read.option("lineSep", "\r\n").text(packed).coalesce(1).write.option("lineSep", "\r\n").text(plain)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        assert spark.read.text(plain).rdd.getNumPartitions() > 5
+        digests = lambda path: sorted(r[0] for r in warc.read_records(spark, path).select("payload_digest").collect())
+        found = digests(plain)
+        assert len(found) == 1200 and found == digests(packed)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_tokens_equal_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
