@@ -25,18 +25,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripweave.config import (
+    AMOUNT,
     BUSINESS_KEY,
     DROPOFF,
     FAIL,
     FAILURES,
     INGESTION_TS,
     LANDING_PATH,
+    PASSENGERS,
     PICKUP,
     PICKUP_MONTH,
     PICKUP_YEAR,
+    QUARANTINED_AT,
     SOURCE,
     SOURCE_FILE,
     STATUS,
+    VENDOR,
     SourceSpec,
     Thresholds,
 )
@@ -55,6 +59,14 @@ METRICS_TABLE = "run_quality_metrics"
 LABELLED_STAGING = "_labelled"
 YELLOW_VIEW = "yellow_taxi_trips"
 
+_KEY_COLUMNS = f"{VENDOR} int, {PICKUP} timestamp, {DROPOFF} timestamp, {PASSENGERS} int, {AMOUNT} double, {SOURCE} string"
+_MONTH_COLUMNS = f"{PICKUP_YEAR} int, {PICKUP_MONTH} int"
+#: Columns of the silver tables. A table without rows has no file to read them from.
+SILVER_COLUMNS = {
+    CURATED_TABLE: f"{_KEY_COLUMNS}, {_MONTH_COLUMNS}",
+    QUARANTINE_TABLE: f"{_KEY_COLUMNS}, {FAILURES} string, {STATUS} string, {QUARANTINED_AT} timestamp, {_MONTH_COLUMNS}",
+}
+
 
 # What tells one version of a landed file from another.
 FILE_VERSION = ("size_bytes", "modified_at")
@@ -70,9 +82,10 @@ def stage_labels(labelled: DataFrame, path: str) -> DataFrame:
     Rows are first brought together by status and month, large months split over
     several tasks, so a month gets few large files instead of one from every task.
     """
-    (curate.with_partitions(labelled).hint("rebalance", STATUS, PICKUP_YEAR, PICKUP_MONTH).write.mode("overwrite")
+    rows = curate.with_partitions(labelled)
+    (rows.hint("rebalance", STATUS, PICKUP_YEAR, PICKUP_MONTH).write.mode("overwrite")
      .partitionBy(STATUS, PICKUP_YEAR, PICKUP_MONTH).parquet(path))
-    return labelled.sparkSession.read.parquet(path).select(*BUSINESS_KEY, FAILURES, STATUS)
+    return labelled.sparkSession.read.schema(rows.schema).parquet(path).select(*BUSINESS_KEY, FAILURES, STATUS)
 
 
 def semi_join_paths(rows: DataFrame, paths: DataFrame, path_col: str) -> DataFrame:
@@ -317,23 +330,24 @@ class CurationRun:
         )
         metrics.write.mode("append").parquet(self.silver_path(METRICS_TABLE))
 
+    def silver(self, table: str) -> DataFrame:
+        return self.spark.read.schema(SILVER_COLUMNS[table]).parquet(self.silver_path(table))
+
     def silver_keys(self, table: str) -> DataFrame:
         """Keys and pickup month of a silver table; none if it was never written."""
-        path = self.silver_path(table)
-        if storage.exists(self.spark, path):
-            return self.spark.read.parquet(path).select(*BUSINESS_KEY, PICKUP_YEAR, PICKUP_MONTH)
+        if storage.exists(self.spark, self.silver_path(table)):
+            return self.silver(table).select(*BUSINESS_KEY, PICKUP_YEAR, PICKUP_MONTH)
         return curate.with_partitions(self.unified().where(F.lit(False)))
 
     def curated(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver_path(CURATED_TABLE))
+        return self.silver(CURATED_TABLE)
 
     def quarantine(self) -> DataFrame:
         """Quarantine rows without the storage partition columns."""
-        q = self.spark.read.parquet(self.silver_path(QUARANTINE_TABLE))
-        return q.select(*BUSINESS_KEY, FAILURES, STATUS, "_quarantined_at")
+        return self.quarantine_partitioned().drop(PICKUP_YEAR, PICKUP_MONTH)
 
     def quarantine_partitioned(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver_path(QUARANTINE_TABLE))
+        return self.silver(QUARANTINE_TABLE)
 
     def metrics(self) -> DataFrame:
         return self.spark.read.parquet(self.silver_path(METRICS_TABLE))
