@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -157,6 +158,17 @@ def test_a_repeated_phrase_is_no_leak(spark, docs):
     assert [(r["doc_id"], r["n_windows"], r["coverage"]) for r in decontaminate.leaks(rows, items).collect()] == [(2, 8, 1.0)]
 
 
+def test_hits_leave_the_words_of_their_text_behind(spark, docs):
+    question = f"{prose(6, 12)} 5 {prose(6, 13)} 3 {prose(6, 14)}"
+    found = decontaminate.leaks(docs([(1, " ".join([question] * 20))]), spark.createDataFrame([(1, question)], "item_id long, text string"))
+    assert [(r["n_windows"], r["coverage"]) for r in found.collect()] == [(13, 1.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "BroadcastHashJoin" in line)
+    above, join = (re.search(r"\*\((\d+)\)", line) for line in plan[at - 1 : at + 1])
+    # One compiled stage passes on the chosen columns only; else each hit is a row with all words of its text.
+    assert "own_words" in plan[at - 1] and above and join and above[1] == join[1]
+
+
 def test_license_texts_with_changes(docs):
     text = "Some words.\nreleased under the MIT licence\n\nPermission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.\n\nend"
     found = license_scan.scanned(docs([(1, text)])).first()["licenses"]

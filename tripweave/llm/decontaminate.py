@@ -124,7 +124,7 @@ def leaks(
         own_words, carried = F.col("words"), own_words.alias("words")
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(f"`{text}`").alias("text_key"), filled(f"`{text}`").alias("text"))
     pairs = F.filter(
-        F.zip_with("item_words", own_words, lambda q, d: F.struct(q.alias("q"), d.alias("d"))),
+        F.zip_with("item_words", "own_words", lambda q, d: F.struct(q.alias("q"), d.alias("d"))),
         lambda p: _is_slot(p["q"]),
     )
     runs = [_run("templates", WIDTH), _run("plain", WIDTH), *[_run("plain", w) for w in sorted(sizes) if w < WIDTH]]
@@ -142,16 +142,20 @@ def leaks(
             "item_windows",
             "width",
             "as_is",
-            F.when(F.col("as_is"), F.array().cast("array<struct<q: string, d: string>>")).otherwise(pairs).alias("slots"),
+            "item_words",
+            own_words.alias("own_words"),
         )
     )
+    # Lambdas stay out of the select above, so that it is compiled into the join. With them, Spark keeps a copy of all
+    # words of a text for each of its hits, which grows with the square of its length.
+    slots = F.when(F.col("as_is"), F.array().cast("array<struct<q: string, d: string>>")).otherwise(pairs)
     plain_at = F.when(F.col("as_is"), F.col("item_at"))
     aligned = hits.groupBy("doc_id", "text_key", "item_id", "shift").agg(
         F.first("item_windows").alias("item_windows"),
         F.first("width").alias("width"),
         F.collect_set("item_at").alias("all_at"),
         F.collect_set(plain_at).alias("plain_at"),
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+        F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
     )
     consistent = F.size(F.array_distinct(F.transform("slots", lambda p: p["q"]))) == F.size("slots")
     changed = F.exists("slots", lambda p: p["q"] != p["d"])
