@@ -5,6 +5,7 @@ import itertools
 from collections import defaultdict
 
 from tripweave.operators import curate
+from tripweave.plans.pipeline import semi_join_paths
 
 SCHEMA = ("VendorID int, pickup_datetime timestamp, dropoff_datetime timestamp, "
           "passenger_count int, total_amount double, taxi_type string, _source_file string")
@@ -50,3 +51,14 @@ def test_dedup_aggregates_before_the_shuffle(spark):
     plan = curate.dedup(df)._jdf.queryExecution().executedPlan().toString()
     below_exchange = plan.split("Exchange hashpartitioning", 1)[1]
     assert "HashAggregate" in below_exchange
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_a_landed_file_are_not_brought_together(spark):
+    rows = spark.createDataFrame([("/a", 1), ("/a", 2), ("/b", 3), (None, 4)], "landing_path string, n int")
+    kept = semi_join_paths(rows, spark.createDataFrame([("/a",), ("/a",), ("/c",)], "path string"), "landing_path")
+    assert sorted(r["n"] for r in kept.collect()) == [1, 2]
+    assert "Exchange hashpartitioning(landing_path" not in plan_of(kept)
