@@ -4,7 +4,8 @@ import datetime as dt
 import itertools
 from collections import defaultdict
 
-from tripweave.operators import curate
+from tripweave.config import Thresholds
+from tripweave.operators import curate, details, rules
 from tripweave.plans.pipeline import semi_join_paths
 
 SCHEMA = ("VendorID int, pickup_datetime timestamp, dropoff_datetime timestamp, "
@@ -62,3 +63,13 @@ def test_rows_of_a_landed_file_are_not_brought_together(spark):
     kept = semi_join_paths(rows, spark.createDataFrame([("/a",), ("/a",), ("/c",)], "path string"), "landing_path")
     assert sorted(r["n"] for r in kept.collect()) == [1, 2]
     assert "Exchange hashpartitioning(landing_path" not in plan_of(kept)
+
+
+def test_details_of_a_landed_file_are_not_brought_together(spark):
+    key = (1, T0, T0 + dt.timedelta(minutes=20), 1, 30.0, "yellow")
+    schema = SCHEMA.replace("_source_file string", "details struct<extra: double>, landing_path string")
+    rows = spark.createDataFrame([key + ((x,), path) for x, path in ((1.0, "/a"), (2.0, "/a"), (9.0, "/b"))], schema)
+    files = spark.createDataFrame([("/b", T0), ("/a", T0 + dt.timedelta(days=1))], "path string, modified_at timestamp")
+    found = details.trip_details(rows, files, rules.default_rules(Thresholds()))
+    assert [(r["extra"], r["_source_file"]) for r in found.collect()] == [(2.0, "a")]
+    assert "Exchange hashpartitioning(landing_path" not in plan_of(found)

@@ -36,11 +36,12 @@ def trip_details(rows: DataFrame, files: DataFrame, rule_set: list[rules.Rule])
 
     The file that landed last decides, then the greatest path, then the greatest details, so
     a correction wins over what it corrects and the result does not depend on the order of
-    rows. The greatest row of a trip is kept while rows are read, before any shuffle.
+    rows. The greatest row of a trip is kept in each part of the rows before trips are shuffled.
     ``rows`` come from ``with_details``; ``files`` has path and modified_at.
     """
-    passed = rules.label(rows, rule_set).where(F.col(rules.STATUS) == PASS)
+    # Rows are sorted by trip to find the greatest, so they are first dealt out in parts of bounded size.
+    passed = rules.label(rows.hint("rebalance", "details"), rule_set).where(F.col(rules.STATUS) == PASS)
     landed = files.select(F.col("path").alias(LANDING_PATH), "modified_at")
-    last = passed.join(landed, LANDING_PATH).groupBy(*BUSINESS_KEY).agg(
+    last = passed.join(F.broadcast(landed), LANDING_PATH).groupBy(*BUSINESS_KEY).agg(
         F.max(F.struct("modified_at", LANDING_PATH, "details")).alias("last"))
     return last.select(*BUSINESS_KEY, "last.details.*", basename(F.col(f"last.{LANDING_PATH}")).alias("_source_file"))
