@@ -2,10 +2,11 @@
 
 import datetime as dt
 import itertools
+import re
 from collections import defaultdict
 
 from tripweave.config import Thresholds
-from tripweave.operators import curate, details, rules
+from tripweave.operators import curate, details, money, rules
 from tripweave.plans.pipeline import semi_join_paths
 
 SCHEMA = ("VendorID int, pickup_datetime timestamp, dropoff_datetime timestamp, "
@@ -73,3 +74,14 @@ def test_details_of_a_landed_file_are_not_brought_together(spark):
     found = details.trip_details(rows, files, rules.default_rules(Thresholds()))
     assert [(r["extra"], r["_source_file"]) for r in found.collect()] == [(2.0, "a")]
     assert "Exchange hashpartitioning(landing_path" not in plan_of(found)
+
+
+def test_revenue_of_a_landed_file_is_summed_where_its_rows_are(spark):
+    files = spark.createDataFrame([("yellow", f"/{n}", n, T0 + dt.timedelta(days=i)) for i, n in enumerate(reversed(FILES))],
+                                  "taxi_type string, path string, file_name string, modified_at timestamp")
+    found = money.revenue_restatements(spark.createDataFrame(rows(), SCHEMA), files)
+    # The last file landed first and holds all trips but the hot one, which the one after it brings.
+    assert sorted((r["path"], r["trips_added"], r["revenue_before"]) for r in found.collect()) == [
+        ("/f_c.parquet", 1, sum(10.0 + i % 7 for i in range(2000))), ("/f_d.parquet", 2000, 0.0)]
+    plan = plan_of(found)
+    assert "SortAggregate" not in plan and not re.search(r"Exchange hashpartitioning\(taxi_type#\d+, _source_file", plan)

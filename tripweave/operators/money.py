@@ -61,11 +61,15 @@ def revenue_restatements(passed: DataFrame, files: DataFrame) -> DataFrame:
     Columns: path, landed_at, taxi_type, pickup_year, pickup_month, trips_added, revenue_before, revenue_after.
     """
     landed = files.select(SOURCE, F.col("file_name").alias(SOURCE_FILE), F.struct(F.col("modified_at").alias("at"), "path").alias("landing"))
-    first = passed.join(landed, [SOURCE, SOURCE_FILE]).groupBy(*BUSINESS_KEY).agg(F.min("landing").alias("landing"))
+    # Files are numbered in their order: the least number of a trip is found by hashing, the least structure only by sorting.
+    landed = landed.withColumn("number", F.row_number().over(Window.partitionBy(SOURCE).orderBy("landing")))
+    numbers = F.broadcast(landed.select(SOURCE, SOURCE_FILE, "number"))
+    first = passed.join(numbers, [SOURCE, SOURCE_FILE]).groupBy(*BUSINESS_KEY).agg(F.min("number").alias("number"))
     amount = F.col(AMOUNT)
-    added = curate.with_partitions(first).groupBy("landing", SOURCE, PICKUP_YEAR, PICKUP_MONTH).agg(
+    added = curate.with_partitions(first).groupBy("number", SOURCE, PICKUP_YEAR, PICKUP_MONTH).agg(
         F.count(F.lit(1)).alias("trips_added"), F.sum(cents(amount)).alias("cents"), non_finite_flag(amount).alias("odd"),
         beyond_exact(amount).alias("large"), F.sum(amount).alias("total"))
+    added = added.join(F.broadcast(landed.select(SOURCE, "number", "landing")), [SOURCE, "number"])
     landings = Window.partitionBy(SOURCE, PICKUP_YEAR, PICKUP_MONTH).orderBy("landing")
 
     def revenue(last: int) -> Column:
