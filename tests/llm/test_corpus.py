@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -296,6 +297,17 @@ def test_tokens_equal_the_library():
     assert [encoder.encode([text])[0] for text in texts] == encoder.encode(texts)
 
 
+def test_workers_keep_the_last_vocabulary_only(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(bpe.SparkFiles, "get", lambda name: path)
+    vocabulary = weakref.ref(bpe._vocabulary("first"))
+    assert bpe._vocabulary("first") is vocabulary()
+    encoder = weakref.ref(bpe._encoder("second", None))
+    assert bpe._encoder("second", None) is encoder() and vocabulary() is None
+    bpe._encoder("third", None)
+    assert encoder() is None
+
+
 def test_decoded_texts_equal_the_library(spark, docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -19,8 +19,8 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -203,12 +203,30 @@ def read_vocabulary(path: str) -> Vocabulary:
         return Vocabulary(json.load(file))
 
 
-@cache
+def _kept[T](make: Callable[..., T]) -> Callable[..., T]:
+    """Keep what ``make`` returned for its last arguments.
+
+    Workers outlive jobs, and every job brings files of its own. What an earlier one left is
+    let go before the next is made, so a worker never holds two.
+    """
+    last: dict[tuple, T] = {}
+
+    @wraps(make)
+    def found(*names: str | None) -> T:
+        if names not in last:
+            last.clear()
+            last[names] = make(*names)
+        return last[names]
+
+    return found
+
+
+@_kept
 def _vocabulary(name: str) -> Vocabulary:
     return read_vocabulary(SparkFiles.get(name))
 
 
-@cache
+@_kept
 def _encoder(vocabulary: str, lexicon: str | None) -> _Encoder:
     """One encoder per worker process, so that later tasks find the words of earlier ones."""
     return _Encoder(_vocabulary(vocabulary), Lexicon(SparkFiles.get(lexicon)) if lexicon else None)
