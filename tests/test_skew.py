@@ -8,6 +8,7 @@ from collections import defaultdict
 from tripweave.config import Thresholds
 from tripweave.operators import curate, details, money, rules
 from tripweave.plans.pipeline import semi_join_paths
+from tripweave.streaming import dedup
 
 SCHEMA = ("VendorID int, pickup_datetime timestamp, dropoff_datetime timestamp, "
           "passenger_count int, total_amount double, taxi_type string, _source_file string")
@@ -85,3 +86,13 @@ def test_revenue_of_a_landed_file_is_summed_where_its_rows_are(spark):
         ("/f_c.parquet", 1, sum(10.0 + i % 7 for i in range(2000))), ("/f_d.parquet", 2000, 0.0)]
     plan = plan_of(found)
     assert "SortAggregate" not in plan and not re.search(r"Exchange hashpartitioning\(taxi_type#\d+, _source_file", plan)
+
+
+def test_outcomes_are_summed_only_after_they_are_shuffled_by_key(spark, tmp_path):
+    key = (1, T0, T0 + dt.timedelta(minutes=20), 1, 30.0, "yellow")
+    schema = SCHEMA.replace("_source_file string", "outcome string, copies long")
+    stored = spark.createDataFrame([key + x for x in (("kept", 2), ("late", 4), ("kept", 1))], schema)
+    stored.write.parquet(f"{tmp_path}/outcomes")
+    found = dedup.outcomes(spark, str(tmp_path))
+    assert "Aggregate" not in plan_of(found).split("Exchange hashpartitioning", 1)[1]
+    assert sorted((r["outcome"], r["copies"]) for r in found.collect()) == [("kept", 3), ("late", 4)]
