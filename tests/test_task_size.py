@@ -6,6 +6,7 @@ import pytest
 
 from tripweave.plans import storage
 from tripweave.plans.published import fresh_run
+from tripweave.streaming import ingest
 
 SETTING = "spark.sql.files.maxPartitionBytes"
 
@@ -42,3 +43,8 @@ def test_a_smaller_size_of_the_session_stays(spark):
         assert spark.conf.get(SETTING) == "1m"
     finally:
         spark.conf.set(SETTING, before)
+
+
+def test_stream_reads_small_parts(spark, tmp_path, writes):
+    ingest.write_idempotent(spark.range(3), 0, str(tmp_path / "streamed"))
+    assert writes["streamed"] <= storage.READ_BYTES

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripweave.config import INGESTION_TS, SOURCE_FILE, SourceSpec
 from tripweave.operators import curate
+from tripweave.plans import storage
 from tripweave.sources.files import footer_groups, read_drifted
 
 DATA_SUFFIX = ".parquet"
@@ -37,9 +38,10 @@ def landed_names(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def write_idempotent(batch: DataFrame, batch_id: int, path: str) -> None:
     """Replace the ``_batch = batch_id`` partition of ``path`` with ``batch``."""
-    (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL).parquet(path))
+    with storage.small_reads(batch.sparkSession):
+        (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COL).parquet(path))
 
 
 def bronze_stream(
