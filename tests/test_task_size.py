@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tripweave.plans import storage
+from tripweave.plans import refresh, storage
 from tripweave.plans.published import fresh_run
 from tripweave.streaming import ingest
 
@@ -45,6 +45,14 @@ def test_a_smaller_size_of_the_session_stays(spark):
         spark.conf.set(SETTING, before)
 
 
+def test_repair_reads_small_parts(spark, sf_small, writes):
+    run = fresh_run(spark, sf_small, "task-size")
+    run.run(("bronze", "silver"))
+    writes.clear()
+    assert refresh.repair_times(run)
+    assert max(writes.values()) <= storage.READ_BYTES
+
+
 def test_stream_reads_small_parts(spark, tmp_path, writes):
     ingest.write_idempotent(spark.range(3), 0, str(tmp_path / "streamed"))
     assert writes["streamed"] <= storage.READ_BYTES

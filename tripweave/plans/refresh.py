@@ -128,12 +128,13 @@ def refresh_files(run: CurationRun) -> list[tuple]:
     Afterwards all tables hold what a full build over the present files gives. Without a change
     nothing is written.
     """
-    for spec in run.specs:
-        names = changed_files(run, spec)
-        if names:
-            replace_files(run, spec, names)
-            run.record_files(spec, run.files_of(spec), "overwrite")
-    return rebuild_pending_months(run)
+    with storage.small_reads(run.spark):
+        for spec in run.specs:
+            names = changed_files(run, spec)
+            if names:
+                replace_files(run, spec, names)
+                run.record_files(spec, run.files_of(spec), "overwrite")
+        return rebuild_pending_months(run)
 
 
 def repair_times(run: CurationRun) -> list[tuple]:
@@ -142,12 +143,13 @@ def repair_times(run: CurationRun) -> list[tuple]:
     Only files that hold such a time are read again. Their repaired values leave the rejects
     table, so a second repair finds nothing to do.
     """
-    for spec in run.specs:
-        lost = run.rejects(spec).where(F.col("column_name").isin(PICKUP, DROPOFF) & parse_known_forms(F.col("raw_value")).isNotNull())
-        names = [r[0] for r in lost.select(basename(F.col(LANDING_PATH))).distinct().collect()]
-        if names:
-            replace_files(run, spec, names, parse_known_forms)
-    return rebuild_pending_months(run)
+    with storage.small_reads(run.spark):
+        for spec in run.specs:
+            lost = run.rejects(spec).where(F.col("column_name").isin(PICKUP, DROPOFF) & parse_known_forms(F.col("raw_value")).isNotNull())
+            names = [r[0] for r in lost.select(basename(F.col(LANDING_PATH))).distinct().collect()]
+            if names:
+                replace_files(run, spec, names, parse_known_forms)
+        return rebuild_pending_months(run)
 
 
 def silver_changes(before: CurationRun, after: CurationRun) -> DataFrame:
