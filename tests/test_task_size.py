@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tripweave import jobs
 from tripweave.plans import refresh, storage
 from tripweave.plans.published import fresh_run
 from tripweave.streaming import ingest
@@ -56,3 +57,8 @@ def test_repair_reads_small_parts(spark, sf_small, writes):
 def test_stream_reads_small_parts(spark, tmp_path, writes):
     ingest.write_idempotent(spark.range(3), 0, str(tmp_path / "streamed"))
     assert writes["streamed"] <= storage.READ_BYTES
+
+
+def test_comparison_of_silver_reads_small_parts(spark, sf_small, writes):
+    assert jobs.repair_rejected_times(spark, sf_small).count()
+    assert writes["changes"] <= storage.READ_BYTES
