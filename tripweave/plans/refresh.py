@@ -39,7 +39,8 @@ def replace_partitions(rows: DataFrame, path: str, by: tuple[str, ...], parts: l
     that get rows in one write; each of the others is overwritten with none.
     """
     spark = rows.sparkSession
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    with storage.open_files(spark):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
     filled = {tuple(r) for r in rows.select(*by).distinct().collect()}
     for part in parts:
         names = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(by, part, strict=True)]
@@ -78,7 +79,8 @@ def replace_files(run: CurationRun, spec: SourceSpec, names: list[str],
     spark, path = run.spark, run.bronze_path(spec)
     work = storage.fresh_dir(run.bronze_root, "_refresh")
     files = run.files_of(spec).where(F.col("file_name").isin(names))
-    run.bronze_frame(spec, files, parse).write.partitionBy(SOURCE_FILE).parquet(f"{work}/rows")
+    with storage.open_files(spark):
+        run.bronze_frame(spec, files, parse).write.partitionBy(SOURCE_FILE).parquet(f"{work}/rows")
     # The schema is given, since the files may have no rows at all now.
     new = spark.read.schema(run.bronze(spec).schema).parquet(f"{work}/rows")
     old = run.bronze(spec).where(F.col(SOURCE_FILE).isin(names))

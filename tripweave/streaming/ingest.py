@@ -38,7 +38,7 @@ def landed_names(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def write_idempotent(batch: DataFrame, batch_id: int, path: str) -> None:
     """Replace the ``_batch = batch_id`` partition of ``path`` with ``batch``."""
-    with storage.small_reads(batch.sparkSession):
+    with storage.small_reads(batch.sparkSession), storage.open_files(batch.sparkSession):
         (batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COL).parquet(path))
